@@ -255,7 +255,7 @@ def run_positions_gained(spark: SparkSession, raw_root: str) -> DataFrame:
     return positions_gained(results_in_known_races(spark, raw_root))
 
 
-def run_driver_head_to_head(spark: SparkSession, raw_root: str, driver_a: int = 1, driver_b: int = 2) -> DataFrame:
+def run_driver_head_to_head(spark: SparkSession, raw_root: str, driver_a: int = 1, driver_b: int = 10) -> DataFrame:
     """Head-to-head record of two chosen drivers, season by season."""
     return driver_head_to_head(results_in_known_races(spark, raw_root), driver_a, driver_b)
 
@@ -354,7 +354,7 @@ SELECT a.race_year, count(*) AS meetings,
        count(*) FILTER (WHERE a.position < b.position) AS a_ahead,
        count(*) FILTER (WHERE b.position < a.position) AS b_ahead
 FROM k a JOIN k b ON a.raceId = b.raceId
-WHERE a.driverId = 1 AND b.driverId = 2 AND a.position IS NOT NULL AND b.position IS NOT NULL
+WHERE a.driverId = 1 AND b.driverId = 10 AND a.position IS NOT NULL AND b.position IS NOT NULL
 GROUP BY a.race_year
 """
 
