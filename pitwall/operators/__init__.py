@@ -1,9 +1,13 @@
 """Reusable DataFrame operators."""
 
+from pitwall.operators.merge import BucketedTable, keep_latest, keep_newest_delivery
 from pitwall.operators.ranking import rank_by, top_with_ties
 from pitwall.operators.versions import distinct_rows, latest_delivery_per_group, latest_versions
 
 __all__ = [
+    "BucketedTable",
+    "keep_latest",
+    "keep_newest_delivery",
     "distinct_rows",
     "latest_delivery_per_group",
     "latest_versions",

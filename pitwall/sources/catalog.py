@@ -43,10 +43,14 @@ class Layer:
 
         With partition keys the rows are first shuffled by those keys, so each
         key's folder is written by one task instead of one file per task per key.
-        ``mode="errorifexists"`` gives create-table-as-select semantics.
+        The shuffle keeps the session's partition count: the cost of such a
+        write grows with the number of key folders, not bytes, so it must not
+        be coalesced into a few tasks. ``mode="errorifexists"`` gives
+        create-table-as-select semantics.
         """
         if partition_by:
-            df = df.repartition(*partition_by)
+            tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            df = df.repartition(tasks, *partition_by)
         writer = df.write.format("parquet").mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
