@@ -48,15 +48,17 @@ class BucketedTable:
         self,
         spark: SparkSession,
         incoming: DataFrame,
-        reduce: Callable[[DataFrame], DataFrame],
+        reduce: Callable[..., DataFrame],
         staging: str,
     ) -> None:
         """Merge ``incoming`` into the stored rows, rewriting only the buckets it touches.
 
-        ``reduce`` turns stored-plus-incoming rows into the new current rows;
-        it must be order-independent and idempotent. The merged buckets are
-        first written to ``staging`` (a folder not used before), so the table
-        is never read and overwritten by the same job.
+        ``reduce(rows, within)`` turns stored-plus-incoming rows into the new
+        current rows; it must be order-independent and idempotent, and it gets
+        the bucket column as an extra grouping key so its shuffle is the one
+        by bucket. Merged buckets are first written to ``staging`` (a folder
+        not used before), one file per bucket, so the table is never read and
+        overwritten by the same job.
         """
         columns = incoming.columns
         tagged = self.bucket_of(incoming)
@@ -68,12 +70,12 @@ class BucketedTable:
             combined = stored.unionByName(tagged)
         except AnalysisException:
             combined = tagged
-        merged = reduce(combined).select(*columns, BUCKET)
+        by_bucket = combined.repartition(self.buckets, BUCKET)
+        merged = reduce(by_bucket, [BUCKET]).select(*columns, BUCKET)
         merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
         (
             spark.read.parquet(staging)
             .select(*columns, BUCKET)
-            .repartition(self.buckets, BUCKET)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
@@ -83,9 +85,17 @@ class BucketedTable:
 
 def keep_latest(key: Sequence[str], version: str) -> Callable[[DataFrame], DataFrame]:
     """Reduction rule: one row per ``key``, the greatest ``version`` (copies are identical)."""
-    return lambda df: latest_versions(df, key, version)
+
+    def rule(df: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+        return latest_versions(df, [*within, *key], version)
+
+    return rule
 
 
 def keep_newest_delivery(group: Sequence[str], row_key: Sequence[str], version: str) -> Callable[[DataFrame], DataFrame]:
     """Reduction rule: each group's rows from its newest delivery only, one per ``row_key``."""
-    return lambda df: latest_delivery_per_group(df, group, row_key, version)
+
+    def rule(df: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+        return latest_delivery_per_group(df, [*within, *group], [*within, *row_key], version)
+
+    return rule

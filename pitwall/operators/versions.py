@@ -35,13 +35,13 @@ def latest_delivery_per_group(
 
     A group (a race) is replaced whole by its newest delivery: rows of older
     deliveries vanish even when the newest one no longer carries them. The
-    input is shuffled once by the group; the de-duplication on the finer row
-    key reuses that partitioning.
+    input is shuffled once by the group (or not at all when it is already
+    partitioned by a subset of it); the de-duplication on the finer row key,
+    which contains the group, reuses that partitioning.
     """
     newest = F.max(version).over(Window.partitionBy(*group))
     return (
-        df.repartition(*group)
-        .withColumn("_newest", newest)
+        df.withColumn("_newest", newest)
         .where(F.col(version) == F.col("_newest"))
         .drop("_newest")
         .dropDuplicates(list(row_key))

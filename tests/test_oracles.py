@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same_rows, duck
-from pitwall.plans import careers, dominance, laps, marts, pits, quality, qualifying, seasons, standings
+from pitwall.plans import careers, dominance, incremental, laps, marts, pits, quality, qualifying, seasons, standings
 
 CASES = {
     "calculated_race_results": (marts.calculated_race_results_from_raw, marts.CALCULATED_RACE_RESULTS_SQL),
@@ -74,6 +74,14 @@ CASES = {
     "load_audit": (quality.run_load_audit, quality.LOAD_AUDIT_SQL),
     "circuit_usage": (quality.run_circuit_usage, quality.CIRCUIT_USAGE_SQL),
     "race_calendar_gaps": (quality.run_race_calendar_gaps, quality.RACE_CALENDAR_GAPS_SQL),
+    "results_upsert": (incremental.run_results_upsert, incremental.RESULTS_UPSERT_SQL),
+    "qualifying_upsert": (incremental.run_qualifying_upsert, incremental.QUALIFYING_UPSERT_SQL),
+    "lap_times_incremental": (incremental.run_lap_times_incremental, incremental.LAP_TIMES_INCREMENTAL_SQL),
+    "pit_stops_incremental": (incremental.run_pit_stops_incremental, incremental.PIT_STOPS_INCREMENTAL_SQL),
+    "results_incremental_load": (
+        incremental.run_results_incremental_load,
+        incremental.RESULTS_INCREMENTAL_LOAD_SQL,
+    ),
 }
 
 ORDERED = {"calculated_results_newest_first": "race_year", "dominant_teams_trend": "race_year",
