@@ -9,7 +9,19 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same_rows, duck
-from pitwall.plans import careers, dominance, incremental, laps, marts, pits, quality, qualifying, seasons, standings
+from pitwall.plans import (
+    careers,
+    dominance,
+    incremental,
+    laps,
+    marts,
+    operations,
+    pits,
+    quality,
+    qualifying,
+    seasons,
+    standings,
+)
 
 CASES = {
     "calculated_race_results": (marts.calculated_race_results_from_raw, marts.CALCULATED_RACE_RESULTS_SQL),
@@ -82,10 +94,47 @@ CASES = {
         incremental.run_results_incremental_load,
         incremental.RESULTS_INCREMENTAL_LOAD_SQL,
     ),
+    "scan_csv_typed": (operations.scan_csv_typed, operations.SCAN_CSV_TYPED_SQL),
+    "scan_parquet_path": (operations.scan_parquet_path, operations.SCAN_PARQUET_PATH_SQL),
+    "scan_parquet_partitioned": (operations.scan_parquet_partitioned, operations.SCAN_PARQUET_PARTITIONED_SQL),
+    "scan_catalog_table": (operations.scan_catalog_table, operations.SCAN_CATALOG_TABLE_SQL),
+    "sink_table_overwrite": (operations.sink_table_overwrite, operations.SINK_TABLE_OVERWRITE_SQL),
+    "sink_table_partitioned": (operations.sink_table_partitioned, operations.SINK_TABLE_PARTITIONED_SQL),
+    "sink_ctas": (operations.sink_ctas, operations.SINK_CTAS_SQL),
+    "sink_database_location": (operations.sink_database_location, operations.SINK_DATABASE_LOCATION_SQL),
+    "project_drop": (operations.project_drop, operations.PROJECT_DROP_SQL),
+    "project_rename": (operations.project_rename, operations.PROJECT_RENAME_SQL),
+    "project_derive": (operations.project_derive, operations.PROJECT_DERIVE_SQL),
+    "project_select": (operations.project_select, operations.PROJECT_SELECT_SQL),
+    "filter_comparison": (operations.filter_comparison, operations.FILTER_COMPARISON_SQL),
+    "filter_parameter": (operations.filter_parameter, operations.FILTER_PARAMETER_SQL),
+    "join_inner_equi": (operations.join_inner_equi, operations.JOIN_INNER_EQUI_SQL),
+    "join_star": (operations.join_star, operations.JOIN_STAR_SQL),
+    "join_snowflake": (operations.join_snowflake, operations.JOIN_SNOWFLAKE_SQL),
+    "join_semi_in": (operations.join_semi_in, operations.JOIN_SEMI_IN_SQL),
+    "agg_count_sum_avg": (operations.agg_count_sum_avg, operations.AGG_COUNT_SUM_AVG_SQL),
+    "agg_multi_key": (operations.agg_multi_key, operations.AGG_MULTI_KEY_SQL),
+    "agg_sum_float": (operations.agg_sum_float, operations.AGG_SUM_FLOAT_SQL),
+    "agg_conditional_count": (operations.agg_conditional_count, operations.AGG_CONDITIONAL_COUNT_SQL),
+    "agg_having": (operations.agg_having, operations.AGG_HAVING_SQL),
+    "window_rank_global": (operations.window_rank_global, operations.WINDOW_RANK_GLOBAL_SQL),
+    "window_rank_partitioned": (operations.window_rank_partitioned, operations.WINDOW_RANK_PARTITIONED_SQL),
+    "sort_desc": (operations.sort_desc, operations.SORT_DESC_SQL),
+    "sort_multi_key": (operations.sort_multi_key, operations.SORT_MULTI_KEY_SQL),
+    "topk_with_ties": (operations.topk_with_ties, operations.TOPK_WITH_TIES_SQL),
+    "fn_concat": (operations.fn_concat, operations.FN_CONCAT_SQL),
+    "fn_compose_timestamp": (operations.fn_compose_timestamp, operations.FN_COMPOSE_TIMESTAMP_SQL),
+    "fn_position_points": (operations.fn_position_points, operations.FN_POSITION_POINTS_SQL),
+    "fn_conditional": (operations.fn_conditional, operations.FN_CONDITIONAL_SQL),
 }
 
-ORDERED = {"calculated_results_newest_first": "race_year", "dominant_teams_trend": "race_year",
-           "dominant_drivers_trend": "race_year"}
+ORDERED = {
+    "calculated_results_newest_first": "race_year",
+    "dominant_teams_trend": "race_year",
+    "dominant_drivers_trend": "race_year",
+    "sort_desc": "race_year",
+    "sort_multi_key": "race_year",
+}
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
