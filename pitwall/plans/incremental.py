@@ -25,7 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from pitwall.operators import BucketedTable, keep_latest, keep_newest_delivery, latest_versions
+from pitwall.functions import count_where
+from pitwall.operators import BucketedTable, keep_latest, keep_newest_delivery, latest_versions, rank_by
+from pitwall.operators.merge import BUCKET
 from pitwall.plans.common import CURRENT_QUALIFYING_SQL, CURRENT_RESULTS_SQL
 from pitwall.sources import fresh_folder, read_raw
 
@@ -202,6 +204,79 @@ class DeliveryLog:
         return latest_versions(visible, self.key, self.version).select(*schema.fieldNames())
 
 
+class SeasonStandings:
+    """Season standings by id (driver or team) kept current as results deliveries arrive.
+
+    Current results live in a table bucketed by result id; the standings in a
+    table partitioned by season. Applying a delivery merges it by result id
+    (latest version wins) and recomputes only the seasons of the rows it
+    brings or replaces, rewriting just those season folders. Applying the
+    same delivery again, or deliveries in any order, gives the same table as
+    a full recomputation.
+    """
+
+    def __init__(self, root: str, races: DataFrame, entity: str, out_name: str, buckets: int = 16):
+        self.root = root
+        self.entity = entity
+        self.out_name = out_name
+        self.races = races.select("raceId", F.col("year").alias("race_year"))
+        self.current = BucketedTable(f"{root}/current_results", ("resultId",), buckets)
+        self.standings = f"{root}/standings"
+
+    def apply(self, delivery: DataFrame, batch_id: int) -> None:
+        spark = delivery.sparkSession
+        incoming = delivery.select("resultId", "raceId", self.entity, "points", "position", "file_date")
+        try:
+            replaced = (
+                spark.read.parquet(self.current.path)
+                .join(incoming.select("resultId").distinct(), "resultId", "left_semi")
+                .select("raceId")
+            )
+            race_ids = incoming.select("raceId").unionByName(replaced)
+        except AnalysisException:
+            race_ids = incoming.select("raceId")
+        # Seasons are a bounded set (one value per year of racing), read before the merge rewrites them.
+        seasons = [r[0] for r in race_ids.join(self.races, "raceId").select("race_year").distinct().collect()]
+        self.current.merge(spark, incoming, keep_latest(["resultId"], "file_date"), f"{self.root}/_staging/{batch_id}")
+        if not seasons:
+            return
+        known = spark.read.parquet(self.current.path).drop(BUCKET).join(self.races, "raceId")
+        touched = known.where(F.col("race_year").isin(seasons))
+        totals = touched.groupBy("race_year", F.col(self.entity).alias(self.out_name)).agg(
+            F.sum("points").cast("double").alias("total_points"),
+            count_where(F.col("position") == 1).alias("wins"),
+        )
+        ranked = rank_by(totals, ["total_points", "wins"], partition_by=["race_year"])
+        (
+            ranked.repartition("race_year")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("race_year")
+            .parquet(self.standings)
+        )
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.standings).select("race_year", self.out_name, "total_points", "wins", "rank")
+
+
+def _standings_job(spark: SparkSession, raw_root: str, entity: str, out_name: str, label: str) -> DataFrame:
+    table = SeasonStandings(fresh_folder(spark, label), read_raw(spark, raw_root, "races"), entity, out_name)
+    # Newer deliveries first: the older ones applied afterwards must not replace them.
+    for i, batch in enumerate(delivery_batches(read_raw(spark, raw_root, "results"), 2)):
+        table.apply(batch, i)
+    return table.read(spark)
+
+
+def run_driver_standings_current(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Driver standings by id, stored by season and refreshed only for seasons a delivery touched."""
+    return _standings_job(spark, raw_root, "driverId", "driver_id", "driver-standings")
+
+
+def run_constructor_standings_current(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Team standings by id, stored by season and refreshed only for seasons a delivery touched."""
+    return _standings_job(spark, raw_root, "constructorId", "constructor_id", "constructor-standings")
+
+
 def run_results_incremental_load(spark: SparkSession, raw_root: str, per_commit: int = 128) -> DataFrame:
     """Load results delivery by delivery (grouped ``per_commit`` days to a commit) and return the table."""
     rows = snake(read_raw(spark, raw_root, "results"), RESULT_COLUMNS)

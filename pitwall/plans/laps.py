@@ -133,7 +133,7 @@ def slow_lap_flags(laps: DataFrame, factor: float = 1.5) -> DataFrame:
         "lap",
         "milliseconds",
         "median_ms",
-        (F.col("milliseconds") / F.col("median_ms")).alias("ratio"),
+        F.try_divide(F.col("milliseconds"), F.col("median_ms")).alias("ratio"),
     )
 
 
@@ -166,7 +166,7 @@ def lap_time_consistency(laps: DataFrame, min_laps: int = 5) -> DataFrame:
             F.stddev_samp("milliseconds").alias("stddev_ms"),
         )
         .where(F.col("laps") >= min_laps)
-        .withColumn("cv", F.col("stddev_ms") / F.col("mean_ms"))
+        .withColumn("cv", F.try_divide(F.col("stddev_ms"), F.col("mean_ms")))
     )
 
 

@@ -160,7 +160,7 @@ def driver_profiles(known: DataFrame, qualifying: DataFrame, laps: DataFrame) ->
     consistency = (
         laps.where(F.col("milliseconds").isNotNull() & (F.col("lap") != 1))
         .groupBy("raceId", "driverId")
-        .agg((F.stddev_samp("milliseconds") / F.avg("milliseconds")).alias("_cv"), F.count(F.lit(1)).alias("_n"))
+        .agg(F.try_divide(F.stddev_samp("milliseconds"), F.avg("milliseconds")).alias("_cv"), F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= 5)
         .groupBy("driverId")
         .agg(F.avg("_cv").alias("lap_cv"))

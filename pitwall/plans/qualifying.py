@@ -35,7 +35,7 @@ def qualifying_gap_to_pole(best: DataFrame) -> DataFrame:
     return (
         timed.withColumn("pole_ms", pole)
         .withColumn("gap_ms", F.col("best_ms") - F.col("pole_ms"))
-        .withColumn("gap_pct", F.col("gap_ms") * 100.0 / F.col("pole_ms"))
+        .withColumn("gap_pct", F.try_divide(F.col("gap_ms") * 100.0, F.col("pole_ms")))
         .select("qualify_id", "race_id", "driver_id", "best_ms", "pole_ms", "gap_ms", "gap_pct")
     )
 

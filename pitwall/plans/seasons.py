@@ -60,7 +60,7 @@ def modern_score(position: str = "position") -> Column:
     """Points of a finishing position under :data:`MODERN_POINTS`; 0 outside the top ten or NULL."""
     scale = F.array(*[F.lit(p) for p in MODERN_POINTS])
     pos = F.col(position)
-    return F.when(pos.between(1, len(MODERN_POINTS)), F.element_at(scale, pos)).otherwise(F.lit(0))
+    return F.when(pos.between(1, len(MODERN_POINTS)), F.try_element_at(scale, pos)).otherwise(F.lit(0))
 
 
 def rescored_standings(known: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def points_share_in_team(known: DataFrame) -> DataFrame:
     ).agg(F.sum("points").cast("double").alias("driver_points"))
     team = F.sum("driver_points").over(Window.partitionBy("race_year", "constructor_id"))
     return per_driver.withColumn("team_points", team).withColumn(
-        "share", F.when(F.col("team_points") != 0, F.col("driver_points") / F.col("team_points"))
+        "share", F.when(F.col("team_points") != 0, F.try_divide(F.col("driver_points"), F.col("team_points")))
     )
 
 
@@ -241,7 +241,7 @@ def pole_to_win(known: DataFrame) -> DataFrame:
             count_where(F.col("grid") == 1).alias("poles"),
             count_where((F.col("grid") == 1) & _win()).alias("pole_wins"),
         )
-        .withColumn("rate", F.when(F.col("poles") > 0, F.col("pole_wins") / F.col("poles")))
+        .withColumn("rate", F.try_divide(F.col("pole_wins"), F.col("poles")))
     )
 
 

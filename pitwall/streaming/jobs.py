@@ -12,14 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.functions import count_where
-from pitwall.operators import BucketedTable, keep_latest, keep_newest_delivery, rank_by
+from pitwall.operators import BucketedTable, keep_latest, keep_newest_delivery
 from pitwall.operators.merge import BUCKET
+from pitwall.plans.incremental import SeasonStandings
 
 
 def run_until_caught_up(
@@ -38,54 +38,19 @@ def _stamp(batch: DataFrame, batch_id: int) -> DataFrame:
     return batch.withColumn("_batch", F.lit(batch_id).cast("long"))
 
 
-class StandingsStream:
+class StandingsStream(SeasonStandings):
     """Season driver standings kept current while results deliveries stream in.
 
-    Current results live in a table bucketed by result id; the standings in a
-    table partitioned by season, and a micro-batch rewrites only the seasons
-    of the rows it brings or replaces.
+    Each micro-batch is applied with :meth:`SeasonStandings.apply`: current
+    results are merged by result id and only the seasons of the rows the
+    batch brings or replaces are recomputed and rewritten.
     """
 
     def __init__(self, root: str, races: DataFrame, buckets: int = 16):
-        self.root = root
-        self.races = races.select("raceId", F.col("year").alias("race_year"))
-        self.current = BucketedTable(f"{root}/current_results", ("resultId",), buckets)
-        self.standings = f"{root}/standings"
+        super().__init__(root, races, "driverId", "driver_id", buckets)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        incoming = batch.select("resultId", "raceId", "driverId", "points", "position", "file_date")
-        try:
-            replaced = (
-                spark.read.parquet(self.current.path)
-                .join(incoming.select("resultId").distinct(), "resultId", "left_semi")
-                .select("raceId")
-            )
-            race_ids = incoming.select("raceId").unionByName(replaced)
-        except AnalysisException:
-            race_ids = incoming.select("raceId")
-        # Seasons are a bounded set (one value per year of racing), read before the merge rewrites them.
-        seasons = [r[0] for r in race_ids.join(self.races, "raceId").select("race_year").distinct().collect()]
-        self.current.merge(spark, incoming, keep_latest(["resultId"], "file_date"), f"{self.root}/_staging/{batch_id}")
-        if not seasons:
-            return
-        known = spark.read.parquet(self.current.path).drop(BUCKET).join(self.races, "raceId")
-        touched = known.where(F.col("race_year").isin(seasons))
-        totals = touched.groupBy("race_year", F.col("driverId").alias("driver_id")).agg(
-            F.sum("points").cast("double").alias("total_points"),
-            count_where(F.col("position") == 1).alias("wins"),
-        )
-        ranked = rank_by(totals, ["total_points", "wins"], partition_by=["race_year"])
-        (
-            ranked.repartition("race_year")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("race_year")
-            .parquet(self.standings)
-        )
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.standings).select("race_year", "driver_id", "total_points", "wins", "rank")
+        self.apply(batch, batch_id)
 
 
 class LapLeaderStream:

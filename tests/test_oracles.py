@@ -46,9 +46,9 @@ CASES = {
     "positions_gained": (careers.run_positions_gained, careers.POSITIONS_GAINED_SQL),
     "driver_head_to_head": (careers.run_driver_head_to_head, careers.DRIVER_HEAD_TO_HEAD_SQL),
     "teammate_head_to_head": (careers.run_teammate_head_to_head, careers.TEAMMATE_HEAD_TO_HEAD_SQL),
-    "driver_standings_current": (seasons.run_driver_standings_current, seasons.DRIVER_STANDINGS_CURRENT_SQL),
+    "driver_standings_current": (incremental.run_driver_standings_current, seasons.DRIVER_STANDINGS_CURRENT_SQL),
     "constructor_standings_current": (
-        seasons.run_constructor_standings_current,
+        incremental.run_constructor_standings_current,
         seasons.CONSTRUCTOR_STANDINGS_CURRENT_SQL,
     ),
     "points_progression": (seasons.run_points_progression, seasons.POINTS_PROGRESSION_SQL),
