@@ -54,11 +54,13 @@ class BucketedTable:
         """Merge ``incoming`` into the stored rows, rewriting only the buckets it touches.
 
         ``reduce(rows, within)`` turns stored-plus-incoming rows into the new
-        current rows; it must be order-independent and idempotent, and it gets
-        the bucket column as an extra grouping key so its shuffle is the one
-        by bucket. Merged buckets are first written to ``staging`` (a folder
-        not used before), one file per bucket, so the table is never read and
-        overwritten by the same job.
+        current rows; it must be order-independent and idempotent. It runs
+        before the rows are gathered by bucket, with its own shuffle by key,
+        so copies of a row are collapsed inside each task first and a key
+        with a huge number of copies never reaches one task whole. Merged
+        buckets are then written to ``staging`` (a folder not used before),
+        one file per bucket, so the table is never read and overwritten by
+        the same job.
         """
         columns = incoming.columns
         tagged = self.bucket_of(incoming)
@@ -70,9 +72,8 @@ class BucketedTable:
             combined = stored.unionByName(tagged)
         except AnalysisException:
             combined = tagged
-        by_bucket = combined.repartition(self.buckets, BUCKET)
-        merged = reduce(by_bucket, [BUCKET]).select(*columns, BUCKET)
-        merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
+        merged = reduce(combined, [BUCKET]).select(*columns, BUCKET)
+        merged.repartition(self.buckets, BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
         (
             spark.read.parquet(staging)
             .select(*columns, BUCKET)

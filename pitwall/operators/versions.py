@@ -35,17 +35,18 @@ def latest_delivery_per_group(
 
     A group (a race) is replaced whole by its newest delivery: rows of older
     deliveries vanish even when the newest one no longer carries them. The
-    input is shuffled once by the group (or not at all when it is already
-    partitioned by a subset of it); the de-duplication on the finer row key,
-    which contains the group, reuses that partitioning.
+    newest version per group is a partial-then-final aggregate (one row per
+    group), joined back null-safely (rows with a NULL group form a group of
+    their own); the de-duplication on the row key is partial-then-final as
+    well, so neither a huge group nor many copies of a row land whole in one
+    task before being reduced.
     """
-    newest = F.max(version).over(Window.partitionBy(*group))
-    return (
-        df.withColumn("_newest", newest)
-        .where(F.col(version) == F.col("_newest"))
-        .drop("_newest")
-        .dropDuplicates(list(row_key))
-    )
+    group = list(group)
+    newest = df.groupBy(*group).agg(F.max(version).alias("_newest"))
+    newest = newest.select(*[F.col(g).alias(f"_g_{g}") for g in group], "_newest")
+    same_group = [df[g].eqNullSafe(newest[f"_g_{g}"]) for g in group]
+    kept = df.join(newest, same_group).where(F.col(version) == F.col("_newest"))
+    return kept.select(*df.columns).dropDuplicates(list(row_key))
 
 
 def distinct_rows(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:

@@ -1,8 +1,10 @@
 """Lap-by-lap analyses over lap times, the largest table.
 
-Lap times are shuffled once by race: exact repeats are removed on the
-(race, driver, lap) key and every per-race or per-car window afterwards
-reuses that partitioning, so each job costs one exchange of the table.
+Exact repeats are first removed on the (race, driver, lap) key with a
+partial-then-final de-duplication, so a row delivered any number of times
+is collapsed inside each task before it moves; the distinct laps are then
+shuffled once by race and every per-race or per-car window afterwards
+reuses that partitioning.
 Races are small and evenly sized groups (a few hundred laps), unlike drivers
 or circuits, which are skewed; per-circuit questions are answered from
 per-race summaries instead of raw laps.
@@ -23,7 +25,7 @@ LAP_KEY = ["raceId", "driverId", "lap"]
 
 def laps_by_race(lap_times: DataFrame) -> DataFrame:
     """Lap times with exact repeats once, hash-partitioned by race (NULL races dropped)."""
-    return lap_times.where(F.col("raceId").isNotNull()).repartition("raceId").dropDuplicates(LAP_KEY)
+    return lap_times.where(F.col("raceId").isNotNull()).dropDuplicates(LAP_KEY).repartition("raceId")
 
 
 def _disc_median(column: str, *partition: str) -> Column:
