@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.graph import bfs_hops, connected_components
-from pitwall.plans.common import current_results
+from pitwall.plans.common import CURRENT_RESULTS_SQL, current_results
 from pitwall.sources import ensure_checkpoint_dir
 
 TEAM_IN_RACE = ("raceId", "constructorId")
@@ -153,3 +153,28 @@ def run_teammate_distance(spark: SparkSession, raw_root: str, source: int = 1) -
 def run_beat_graph_rank(spark: SparkSession, raw_root: str) -> DataFrame:
     """Drivers ranked by a random-walk score on who finished behind whom."""
     return beat_graph_rank(current_results(spark, raw_root))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests. Recursive closure over
+# team-mate pairs: fine for a check on small tables, which is why the jobs above never do it.
+_TEAMMATES_SQL = f"""
+m AS (SELECT DISTINCT driverId, raceId, constructorId FROM ({CURRENT_RESULTS_SQL}) WHERE raceId IS NOT NULL),
+e AS (SELECT DISTINCT a.driverId AS a, b.driverId AS b FROM m a JOIN m b USING (raceId, constructorId))
+"""
+
+TEAMMATE_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_TEAMMATES_SQL},
+reach(a, b) AS (SELECT a, b FROM e UNION SELECT r.a, e.b FROM reach r JOIN e ON r.b = e.a)
+SELECT a AS driver_id, min(b) AS component_id, count(DISTINCT b) AS component_size FROM reach GROUP BY a
+"""
+
+TEAMMATE_DISTANCE_SQL = f"""
+WITH RECURSIVE {_TEAMMATES_SQL},
+n AS (SELECT count(DISTINCT a) AS nodes FROM e),
+bfs(d, hops) AS (
+  SELECT DISTINCT a, 0 FROM e WHERE a = 1
+  UNION
+  SELECT e.b, bfs.hops + 1 FROM bfs JOIN e ON bfs.d = e.a WHERE bfs.hops < (SELECT nodes FROM n)
+)
+SELECT d AS driver_id, CAST(min(hops) AS INTEGER) AS hops FROM bfs GROUP BY d
+"""

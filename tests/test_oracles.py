@@ -15,6 +15,7 @@ from pitwall.plans import (
     incremental,
     laps,
     marts,
+    network,
     operations,
     pits,
     quality,
@@ -87,6 +88,8 @@ CASES = {
     "circuit_usage": (quality.run_circuit_usage, quality.CIRCUIT_USAGE_SQL),
     "race_calendar_gaps": (quality.run_race_calendar_gaps, quality.RACE_CALENDAR_GAPS_SQL),
     "results_upsert": (incremental.run_results_upsert, incremental.RESULTS_UPSERT_SQL),
+    "teammate_components": (network.run_teammate_components, network.TEAMMATE_COMPONENTS_SQL),
+    "teammate_distance": (network.run_teammate_distance, network.TEAMMATE_DISTANCE_SQL),
     "qualifying_upsert": (incremental.run_qualifying_upsert, incremental.QUALIFYING_UPSERT_SQL),
     "lap_times_incremental": (incremental.run_lap_times_incremental, incremental.LAP_TIMES_INCREMENTAL_SQL),
     "pit_stops_incremental": (incremental.run_pit_stops_incremental, incremental.PIT_STOPS_INCREMENTAL_SQL),
