@@ -245,16 +245,6 @@ def pole_to_win(known: DataFrame) -> DataFrame:
     )
 
 
-def run_driver_standings_current(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Driver standings by id over current results (corrections applied, repeats removed)."""
-    return standings_by_id(results_in_known_races(spark, raw_root), "driverId", "driver_id")
-
-
-def run_constructor_standings_current(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Team standings by id over current results."""
-    return standings_by_id(results_in_known_races(spark, raw_root), "constructorId", "constructor_id")
-
-
 def run_points_progression(spark: SparkSession, raw_root: str) -> DataFrame:
     """Running championship points race by race."""
     return points_progression(results_in_known_races(spark, raw_root))
