@@ -142,12 +142,18 @@ def _shared_names(df: DataFrame, name: str, key: str, ids: str) -> DataFrame:
 
 
 def column_profile(table: str, df: DataFrame) -> DataFrame:
-    """Rows, NULLs, exact distinct values and min/max (as text) of every column of one table."""
+    """Rows, NULLs, exact distinct values and min/max (as text) of every column of one table.
+
+    Rows, NULLs, minimum and maximum come from one plain aggregate. Each
+    column's distinct count is its own branch that reads only that column and
+    removes repeats inside each task before shuffling, so the table moves
+    about once in total instead of once per column (as several distinct
+    aggregates in one ``agg`` would make it).
+    """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(df.columns):
         aggs += [
             F.count(c).alias(f"_n{i}"),
-            F.countDistinct(c).alias(f"_d{i}"),
             F.min(c).cast("string").alias(f"_lo{i}"),
             F.max(c).cast("string").alias(f"_hi{i}"),
         ]
@@ -158,7 +164,6 @@ def column_profile(table: str, df: DataFrame) -> DataFrame:
                 F.struct(
                     F.lit(c).alias("column_name"),
                     (F.col("_rows") - F.col(f"_n{i}")).alias("nulls"),
-                    F.col(f"_d{i}").alias("distinct_values"),
                     F.col(f"_lo{i}").alias("min_value"),
                     F.col(f"_hi{i}").alias("max_value"),
                 )
@@ -166,8 +171,18 @@ def column_profile(table: str, df: DataFrame) -> DataFrame:
             ]
         )
     ).alias("p")
-    return wide.select(F.lit(table).alias("table_name"), F.col("_rows").alias("rows"), per_column).select(
-        "table_name", "p.column_name", "rows", "p.nulls", "p.distinct_values", "p.min_value", "p.max_value"
+    basics = wide.select(F.col("_rows").alias("rows"), per_column).select(
+        "p.column_name", "rows", "p.nulls", "p.min_value", "p.max_value"
+    )
+    distinct = _union(
+        [
+            df.select(c).where(F.col(c).isNotNull()).distinct().agg(F.count(F.lit(1)).alias("distinct_values"))
+            .select(F.lit(c).alias("column_name"), "distinct_values")
+            for c in df.columns
+        ]
+    )
+    return basics.join(distinct, "column_name").select(
+        F.lit(table).alias("table_name"), "column_name", "rows", "nulls", "distinct_values", "min_value", "max_value"
     )
 
 
