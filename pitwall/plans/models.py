@@ -60,20 +60,23 @@ def _history(known: DataFrame, entity: str, label: str, prefix: str) -> DataFram
 
 
 def race_features(
-    known: DataFrame, qualifying: DataFrame, label: str, last_training_season: int
+    known: DataFrame, qualifying: DataFrame | None, label: str, last_training_season: int
 ) -> tuple[DataFrame, list[str]]:
     """Pre-race features of every current result, with ``label`` as a 0/1 column ``y``.
 
-    Histories are shrunk towards the label's rate over the training seasons only.
+    Histories are shrunk towards the label's rate over the training seasons
+    only. Without ``qualifying`` no qualifying feature is built.
     """
     training = known.where(F.col("race_year") <= last_training_season)
     rate = training.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.0
-    quali = qualifying.groupBy("raceId", "driverId").agg(F.min("position").alias("quali_position"))
-    rows = (
-        known.join(_history(known, "driverId", label, "drv"), ["driverId", "race_year", "raceId"])
-        .join(_history(known, "constructorId", label, "team"), ["constructorId", "race_year", "raceId"])
-        .join(quali, ["raceId", "driverId"], "left")
+    rows = known.join(_history(known, "driverId", label, "drv"), ["driverId", "race_year", "raceId"]).join(
+        _history(known, "constructorId", label, "team"), ["constructorId", "race_year", "raceId"]
     )
+    if qualifying is not None:
+        quali = qualifying.groupBy("raceId", "driverId").agg(F.min("position").alias("quali_position"))
+        rows = rows.join(quali, ["raceId", "driverId"], "left")
+    else:
+        rows = rows.withColumn("quali_position", F.lit(None).cast("int"))
     slot = F.when(F.col("grid").between(0, GRID_SLOTS), F.col("grid")).otherwise(F.lit(GRID_SLOTS + 1))
     features = rows.select(
         "resultId",
@@ -92,9 +95,10 @@ def race_features(
         F.log1p(F.col("drv_prev_n").cast("double")).alias("drv_experience"),
     )
     numeric = [
-        "grid", "log_grid", "quali_position", "no_quali", "era",
-        "drv_prev_rate", "drv_ytd_rate", "team_prev_rate", "team_ytd_rate", "drv_experience",
+        "grid", "log_grid", "era", "drv_prev_rate", "drv_ytd_rate", "team_prev_rate", "team_ytd_rate", "drv_experience",
     ]
+    if qualifying is not None:
+        numeric += ["quali_position", "no_quali"]
     return features, numeric
 
 
@@ -134,12 +138,13 @@ def podium_model(known: DataFrame, qualifying: DataFrame, last_training_season:
     return train_and_score(features, numeric, "p_podium", last_training_season)
 
 
-def retirement_model(
-    known: DataFrame, qualifying: DataFrame, last_training_season: int = LAST_TRAINING_SEASON
-) -> DataFrame:
-    """Probability that each later-season result is not classified (position NULL)."""
+def retirement_model(known: DataFrame, last_training_season: int = LAST_TRAINING_SEASON) -> DataFrame:
+    """Probability that each later-season result is not classified (position NULL).
+
+    Features: season, grid, and the driver's and team's records in earlier races.
+    """
     labelled = known.withColumn("_retired", F.col("position").isNull())
-    features, numeric = race_features(labelled, qualifying, "_retired", last_training_season)
+    features, numeric = race_features(labelled, None, "_retired", last_training_season)
     return train_and_score(features, numeric, "p_retire", last_training_season)
 
 
@@ -198,7 +203,7 @@ def run_podium_model(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def run_retirement_model(spark: SparkSession, raw_root: str) -> DataFrame:
     """Retirement probability of every result from 2016 on, learned from earlier seasons."""
-    return retirement_model(results_in_known_races(spark, raw_root), current_qualifying(spark, raw_root))
+    return retirement_model(results_in_known_races(spark, raw_root))
 
 
 def run_driver_style_clusters(spark: SparkSession, raw_root: str) -> DataFrame:
