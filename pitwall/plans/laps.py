@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import count_where
-from pitwall.operators import distinct_rows
 from pitwall.plans.common import CURRENT_RESULTS_SQL, current_results, race_calendar
 from pitwall.sources import read_raw
 
