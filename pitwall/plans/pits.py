@@ -19,8 +19,6 @@ from pitwall.plans.common import (
 )
 from pitwall.sources import read_raw
 
-STOP_KEY = ["raceId", "driverId", "stop"]
-
 
 def pit_stop_summary(stops: DataFrame) -> DataFrame:
     """Per race: stops, cars that stopped, and shortest, longest and mean stop time."""
