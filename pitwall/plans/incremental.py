@@ -227,9 +227,12 @@ class SeasonStandings:
         spark = delivery.sparkSession
         incoming = delivery.select("resultId", "raceId", self.entity, "points", "position", "file_date")
         try:
+            # Joining on the bucket as well lets Spark prune the stored table to the buckets
+            # holding this delivery's result ids (dynamic partition pruning).
+            ids = self.current.bucket_of(incoming.select("resultId").distinct())
             replaced = (
                 spark.read.parquet(self.current.path)
-                .join(incoming.select("resultId").distinct(), "resultId", "left_semi")
+                .join(ids, [BUCKET, "resultId"], "left_semi")
                 .select("raceId")
             )
             race_ids = incoming.select("raceId").unionByName(replaced)
