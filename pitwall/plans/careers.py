@@ -211,6 +211,37 @@ def teammate_head_to_head(known: DataFrame) -> DataFrame:
     )
 
 
+def constructor_head_to_head(known: DataFrame, team_a: int, team_b: int) -> DataFrame:
+    """Season-by-season record of two teams over races where both classified a car.
+
+    Each team's result in a race is its best classified position; a race is a
+    meeting when both teams have one.
+    """
+    if team_a == team_b:
+        raise ValueError("team_a and team_b must differ")
+    best = (
+        known.where(F.col("position").isNotNull() & F.col("constructorId").isin(team_a, team_b))
+        .groupBy("race_year", "raceId", "constructorId")
+        .agg(F.min("position").alias("best"))
+    )
+    a = best.where(F.col("constructorId") == team_a).select("race_year", "raceId", F.col("best").alias("a_best"))
+    b = best.where(F.col("constructorId") == team_b).select("raceId", F.col("best").alias("b_best"))
+    return (
+        a.join(b, "raceId")
+        .groupBy("race_year")
+        .agg(
+            F.count(F.lit(1)).alias("meetings"),
+            count_where(F.col("a_best") < F.col("b_best")).alias("a_ahead"),
+            count_where(F.col("b_best") < F.col("a_best")).alias("b_ahead"),
+        )
+    )
+
+
+def run_constructor_head_to_head(spark: SparkSession, raw_root: str, team_a: int = 1, team_b: int = 2) -> DataFrame:
+    """Head-to-head record of two chosen teams, season by season (default: constructors 1 and 2)."""
+    return constructor_head_to_head(results_in_known_races(spark, raw_root), team_a, team_b)
+
+
 def _drivers(spark: SparkSession, raw_root: str) -> DataFrame:
     return read_raw(spark, raw_root, "drivers")
 
@@ -358,6 +389,17 @@ WHERE a.driverId = 1 AND b.driverId = 10 AND a.position IS NOT NULL AND b.positi
 GROUP BY a.race_year
 """
 
+CONSTRUCTOR_HEAD_TO_HEAD_SQL = f"""
+WITH b AS (
+  SELECT race_year, raceId, constructorId, min(position) AS best FROM ({KNOWN_RESULTS_SQL})
+  WHERE position IS NOT NULL AND constructorId IN (1, 2) GROUP BY 1, 2, 3
+)
+SELECT a.race_year, count(*) AS meetings, count(*) FILTER (WHERE a.best < o.best) AS a_ahead,
+       count(*) FILTER (WHERE o.best < a.best) AS b_ahead
+FROM b a JOIN b o ON a.raceId = o.raceId AND a.constructorId = 1 AND o.constructorId = 2
+GROUP BY a.race_year
+"""
+
 TEAMMATE_HEAD_TO_HEAD_SQL = f"""
 WITH k AS ({KNOWN_RESULTS_SQL})
 SELECT a.race_year, a.constructorId AS constructor_id, a.driverId AS driver_a, b.driverId AS driver_b,

@@ -14,6 +14,7 @@ from pitwall.functions import duration_ms, lower_median
 from pitwall.plans.common import (
     CURRENT_RESULTS_SQL,
     current_results,
+    distinct_lap_times,
     distinct_pit_stops,
     race_calendar,
 )
@@ -94,6 +95,37 @@ def pit_duration_check(stops: DataFrame) -> DataFrame:
     )
 
 
+def pit_stop_position_changes(stops: DataFrame, laps: DataFrame) -> DataFrame:
+    """Places lost or gained across each pit stop: position on the lap before the stop against the lap after.
+
+    Stops on the first lap, or without both neighbouring laps recorded, do
+    not appear. ``change`` is positive when the car lost places.
+    """
+    positions = laps.select("raceId", "driverId", "lap", "position")
+    before = positions.select("raceId", "driverId", (F.col("lap") + 1).alias("lap"), F.col("position").alias("before"))
+    after = positions.select("raceId", "driverId", (F.col("lap") - 1).alias("lap"), F.col("position").alias("after"))
+    return (
+        stops.where(F.col("raceId").isNotNull())
+        .select("raceId", "driverId", "stop", "lap")
+        .join(before, ["raceId", "driverId", "lap"])
+        .join(after, ["raceId", "driverId", "lap"])
+        .select(
+            F.col("raceId").alias("race_id"),
+            F.col("driverId").alias("driver_id"),
+            "stop",
+            "lap",
+            F.col("before").alias("position_before"),
+            F.col("after").alias("position_after"),
+            (F.col("after") - F.col("before")).alias("change"),
+        )
+    )
+
+
+def run_pit_stop_position_changes(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Places lost or gained across every pit stop."""
+    return pit_stop_position_changes(distinct_pit_stops(spark, raw_root), distinct_lap_times(spark, raw_root))
+
+
 def run_pit_stop_summary(spark: SparkSession, raw_root: str) -> DataFrame:
     """Per-race pit-stop summary."""
     return pit_stop_summary(distinct_pit_stops(spark, raw_root))
@@ -156,6 +188,16 @@ SELECT raceId AS race_id, driverId AS driver_id,
 FROM ends WINDOW w AS (PARTITION BY raceId, driverId ORDER BY end_lap)
 """
 
+PIT_STOP_POSITION_CHANGES_SQL = f"""
+WITH l AS (SELECT DISTINCT raceId, driverId, lap, position FROM lap_times)
+SELECT s.raceId AS race_id, s.driverId AS driver_id, s.stop, s.lap, b.position AS position_before,
+       a.position AS position_after, a.position - b.position AS change
+FROM ({DISTINCT_STOPS_SQL}) s
+JOIN l b ON b.raceId = s.raceId AND b.driverId = s.driverId AND b.lap = s.lap - 1
+JOIN l a ON a.raceId = s.raceId AND a.driverId = s.driverId AND a.lap = s.lap + 1
+WHERE s.raceId IS NOT NULL
+"""
+
 PIT_DURATION_CHECK_SQL = f"""
 WITH p AS (
   SELECT *, CASE

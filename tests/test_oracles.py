@@ -47,6 +47,8 @@ CASES = {
     "positions_gained": (careers.run_positions_gained, careers.POSITIONS_GAINED_SQL),
     "driver_head_to_head": (careers.run_driver_head_to_head, careers.DRIVER_HEAD_TO_HEAD_SQL),
     "teammate_head_to_head": (careers.run_teammate_head_to_head, careers.TEAMMATE_HEAD_TO_HEAD_SQL),
+    "constructor_head_to_head": (careers.run_constructor_head_to_head, careers.CONSTRUCTOR_HEAD_TO_HEAD_SQL),
+    "pit_stop_position_changes": (pits.run_pit_stop_position_changes, pits.PIT_STOP_POSITION_CHANGES_SQL),
     "driver_standings_current": (incremental.run_driver_standings_current, seasons.DRIVER_STANDINGS_CURRENT_SQL),
     "constructor_standings_current": (
         incremental.run_constructor_standings_current,
