@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import count_where
-from pitwall.plans.common import CURRENT_RESULTS_SQL, current_results, race_calendar
+from pitwall.plans.common import CURRENT_RESULTS_SQL, current_qualifying, current_results, race_calendar
+from pitwall.plans.qualifying import QUALIFYING_GAP_TO_POLE_SQL, qualifying_best_times, qualifying_gap_to_pole
 from pitwall.sources import read_raw
 
 LAP_KEY = ["raceId", "driverId", "lap"]
@@ -221,6 +222,27 @@ def race_summary(races: DataFrame, current: DataFrame, lap_times: DataFrame) ->
     )
 
 
+def qualifying_vs_race_pace(gaps_to_pole: DataFrame, laps: DataFrame) -> DataFrame:
+    """Per race and driver: qualifying gap to pole against race-pace gap, both in percent.
+
+    Race pace is the lower median of the car's racing laps (lap 1 excluded);
+    its gap is measured to the best such median of the race. Drivers need a
+    qualifying time and racing laps in the same race.
+    """
+    racing = laps.where(F.col("milliseconds").isNotNull() & (F.col("lap") != 1))
+    medians = racing.groupBy("raceId", "driverId").agg(
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY milliseconds)").alias("pace_ms")
+    )
+    best = F.min("pace_ms").over(Window.partitionBy("raceId"))
+    pace = medians.withColumn("race_pace_gap_pct", F.try_divide((F.col("pace_ms") - best) * 100.0, best))
+    quali = gaps_to_pole.groupBy(F.col("race_id").alias("raceId"), F.col("driver_id").alias("driverId")).agg(
+        F.min("gap_pct").alias("quali_gap_pct")
+    )
+    return quali.join(pace, ["raceId", "driverId"]).select(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "quali_gap_pct", "race_pace_gap_pct"
+    )
+
+
 def _laps(spark: SparkSession, raw_root: str) -> DataFrame:
     return laps_by_race(read_raw(spark, raw_root, "lap_times"))
 
@@ -270,6 +292,12 @@ def run_circuit_lap_records(spark: SparkSession, raw_root: str) -> DataFrame:
     return circuit_lap_records(_laps(spark, raw_root), race_calendar(spark, raw_root))
 
 
+def run_qualifying_vs_race_pace(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Qualifying gap to pole against race-pace gap per race and driver."""
+    gaps = qualifying_gap_to_pole(qualifying_best_times(current_qualifying(spark, raw_root)))
+    return qualifying_vs_race_pace(gaps, _laps(spark, raw_root))
+
+
 def run_race_summary(spark: SparkSession, raw_root: str) -> DataFrame:
     """One summary row per race."""
     return race_summary(
@@ -371,3 +399,15 @@ SELECT ra.raceId AS race_id, ra.year AS race_year, ra.round, ra.circuitId AS cir
        a.w AS winner_driver_id, a.p AS pole_driver_id, f.fastest_lap_ms
 FROM races ra LEFT JOIN a ON ra.raceId = a.raceId LEFT JOIN f ON ra.raceId = f.raceId
 """
+
+QUALIFYING_VS_RACE_PACE_SQL = f"""
+WITH q AS (SELECT race_id, driver_id, min(gap_pct) AS quali_gap_pct FROM ({QUALIFYING_GAP_TO_POLE_SQL}) GROUP BY 1, 2),
+m AS (
+  SELECT raceId, driverId, quantile_disc(milliseconds, 0.5) AS pace_ms
+  FROM ({DISTINCT_LAPS_SQL}) WHERE milliseconds IS NOT NULL AND lap <> 1 GROUP BY 1, 2
+),
+p AS (SELECT *, 100.0 * (pace_ms - min(pace_ms) OVER (PARTITION BY raceId)) / min(pace_ms) OVER (PARTITION BY raceId)
+          AS race_pace_gap_pct FROM m)
+SELECT q.race_id, q.driver_id, q.quali_gap_pct, p.race_pace_gap_pct
+FROM q JOIN p ON q.race_id = p.raceId AND q.driver_id = p.driverId
+"""

@@ -73,6 +73,7 @@ CASES = {
     "lap_time_consistency": (laps.run_lap_time_consistency, laps.LAP_TIME_CONSISTENCY_SQL),
     "circuit_lap_records": (laps.run_circuit_lap_records, laps.CIRCUIT_LAP_RECORDS_SQL),
     "race_summary": (laps.run_race_summary, laps.RACE_SUMMARY_SQL),
+    "qualifying_vs_race_pace": (laps.run_qualifying_vs_race_pace, laps.QUALIFYING_VS_RACE_PACE_SQL),
     "pit_stop_summary": (pits.run_pit_stop_summary, pits.PIT_STOP_SUMMARY_SQL),
     "pit_stops_by_team": (pits.run_pit_stops_by_team, pits.PIT_STOPS_BY_TEAM_SQL),
     "stint_lengths": (pits.run_stint_lengths, pits.STINT_LENGTHS_SQL),
