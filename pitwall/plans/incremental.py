@@ -8,6 +8,8 @@
 * a restartable load: deliveries are applied in date order and committed to
   a log, so a stopped run resumes at the first uncommitted delivery and a
   half-written delivery is never visible.
+* season standings by id, stored one folder per season and rewritten only for
+  the seasons of the rows a delivery brings or replaces.
 
 Stored tables are bucketed by key (see :class:`~pitwall.operators.BucketedTable`),
 so a delivery rewrites only the buckets it lands in. Because every merge rule
