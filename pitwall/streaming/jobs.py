@@ -23,10 +23,19 @@ from pitwall.plans.incremental import SeasonStandings
 
 
 def run_until_caught_up(
-    stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, name: str | None = None
+    stream: DataFrame,
+    process: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    name: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Process everything the source holds now, micro-batch by micro-batch, then stop."""
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    writer = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(process)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+    )
     if name:
         writer = writer.queryName(name)
     query = writer.start()
@@ -56,35 +65,37 @@ class StandingsStream(SeasonStandings):
 class LapLeaderStream:
     """The leader of every lap, published as lap times stream in.
 
-    Only position-1 rows matter, so only they are kept (bucketed by race);
-    a micro-batch recomputes the leaders of the races it touched.
+    The stream is reduced by Spark's stateful streaming aggregation: per
+    (race, lap), the smallest and largest driver id and the lap time of the
+    position-1 rows, none of which a repeated row can change. The state store
+    keeps one small row per led lap; each micro-batch emits only the laps it
+    changed (update mode) and they are upserted into the published table.
     """
 
     def __init__(self, root: str, buckets: int = 16):
         self.root = root
-        self.led = BucketedTable(f"{root}/position_one", ("raceId",), buckets)
         self.leaders = BucketedTable(f"{root}/leaders", ("race_id",), buckets)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = batch.where(F.col("position") == 1).select("raceId", "driverId", "lap", "milliseconds", "file_date")
-        self.led.merge(
-            spark, firsts, keep_latest(["raceId", "driverId", "lap"], "file_date"), f"{self.root}/_staging/led-{batch_id}"
-        )
-        touched = firsts.select("raceId").distinct()
-        stored = spark.read.parquet(self.led.path).drop(BUCKET).join(touched, "raceId", "left_semi")
-        per_lap = stored.groupBy("raceId", "lap").agg(
-            F.min("driverId").alias("_lo"), F.max("driverId").alias("_hi"), F.min("milliseconds").alias("_ms")
+    @staticmethod
+    def updates(stream: DataFrame) -> DataFrame:
+        """Streaming aggregate of the position-1 rows per race and lap."""
+        per_lap = (
+            stream.where((F.col("position") == 1) & F.col("raceId").isNotNull())
+            .groupBy("raceId", "lap")
+            .agg(F.min("driverId").alias("_lo"), F.max("driverId").alias("_hi"), F.min("milliseconds").alias("_ms"))
         )
         sole = F.col("_lo") == F.col("_hi")
-        leaders = per_lap.select(
+        return per_lap.select(
             F.col("raceId").alias("race_id"),
             "lap",
             F.when(sole, F.col("_lo")).alias("leader_driver_id"),
             F.when(sole, F.col("_ms")).alias("leader_ms"),
         )
-        rule = keep_newest_delivery(["race_id"], ["race_id", "lap"], "_batch")
-        self.leaders.merge(spark, _stamp(leaders, batch_id), rule, f"{self.root}/_staging/leaders-{batch_id}")
+
+    def process(self, changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        rule = keep_latest(["race_id", "lap"], "_batch")
+        self.leaders.merge(spark, _stamp(changed, batch_id), rule, f"{self.root}/_staging/leaders-{batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.leaders.path).select("race_id", "lap", "leader_driver_id", "leader_ms")
