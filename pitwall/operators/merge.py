@@ -84,7 +84,7 @@ class BucketedTable:
         )
 
 
-def keep_latest(key: Sequence[str], version: str) -> Callable[[DataFrame], DataFrame]:
+def keep_latest(key: Sequence[str], version: str) -> Callable[..., DataFrame]:
     """Reduction rule: one row per ``key``, the greatest ``version`` (copies are identical)."""
 
     def rule(df: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -93,7 +93,7 @@ def keep_latest(key: Sequence[str], version: str) -> Callable[[DataFrame], DataF
     return rule
 
 
-def keep_newest_delivery(group: Sequence[str], row_key: Sequence[str], version: str) -> Callable[[DataFrame], DataFrame]:
+def keep_newest_delivery(group: Sequence[str], row_key: Sequence[str], version: str) -> Callable[..., DataFrame]:
     """Reduction rule: each group's rows from its newest delivery only, one per ``row_key``."""
 
     def rule(df: DataFrame, within: Sequence[str] = ()) -> DataFrame:
