@@ -61,6 +61,11 @@ class BucketedTable:
         buckets are then written to ``staging`` (a folder not used before),
         one file per bucket, so the table is never read and overwritten by
         the same job.
+
+        Dynamic overwrite replaces only buckets that receive rows, so a rule
+        must never empty a touched bucket; both rules below keep at least the
+        incoming rows' keys (the newest version of a key, or the newest
+        delivery of a group, is always among the incoming or stored rows).
         """
         columns = incoming.columns
         tagged = self.bucket_of(incoming)
