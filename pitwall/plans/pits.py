@@ -99,25 +99,36 @@ def pit_stop_position_changes(stops: DataFrame, laps: DataFrame) -> DataFrame:
     """Places lost or gained across each pit stop: position on the lap before the stop against the lap after.
 
     Stops on the first lap, or without both neighbouring laps recorded, do
-    not appear. ``change`` is positive when the car lost places.
+    not appear. ``change`` is positive when the car lost places. Each stop
+    probes its two neighbouring laps in a single equi-join on (race, driver,
+    lap), so lap times are shuffled once (by the same key their
+    de-duplication already uses) and only the matched rows move again.
     """
-    positions = laps.select("raceId", "driverId", "lap", "position")
-    before = positions.select("raceId", "driverId", (F.col("lap") + 1).alias("lap"), F.col("position").alias("before"))
-    after = positions.select("raceId", "driverId", (F.col("lap") - 1).alias("lap"), F.col("position").alias("after"))
-    return (
-        stops.where(F.col("raceId").isNotNull())
-        .select("raceId", "driverId", "stop", "lap")
-        .join(before, ["raceId", "driverId", "lap"])
-        .join(after, ["raceId", "driverId", "lap"])
-        .select(
-            F.col("raceId").alias("race_id"),
-            F.col("driverId").alias("driver_id"),
-            "stop",
-            "lap",
-            F.col("before").alias("position_before"),
-            F.col("after").alias("position_after"),
-            (F.col("after") - F.col("before")).alias("change"),
-        )
+    probes = stops.where(F.col("raceId").isNotNull()).select(
+        "raceId",
+        "driverId",
+        "stop",
+        F.col("lap").alias("stop_lap"),
+        F.explode(
+            F.array(
+                F.struct((F.col("lap") - 1).alias("lap"), F.lit(True).alias("before")),
+                F.struct((F.col("lap") + 1).alias("lap"), F.lit(False).alias("before")),
+            )
+        ).alias("probe"),
+    ).select("raceId", "driverId", "stop", "stop_lap", "probe.lap", "probe.before")
+    found = probes.join(laps.select("raceId", "driverId", "lap", "position"), ["raceId", "driverId", "lap"])
+    sides = found.groupBy("raceId", "driverId", "stop", "stop_lap").agg(
+        F.max(F.when(F.col("before"), F.col("position"))).alias("position_before"),
+        F.max(F.when(~F.col("before"), F.col("position"))).alias("position_after"),
+    )
+    return sides.where(F.col("position_before").isNotNull() & F.col("position_after").isNotNull()).select(
+        F.col("raceId").alias("race_id"),
+        F.col("driverId").alias("driver_id"),
+        "stop",
+        F.col("stop_lap").alias("lap"),
+        "position_before",
+        "position_after",
+        (F.col("position_after") - F.col("position_before")).alias("change"),
     )
 
 
