@@ -207,3 +207,18 @@ def test_ingest_writes_partitioned_tables_and_reruns(spark, raw_root, tmp_path):
     ]
     races = ingest.ingest_table(spark, raw_root, ingest.SPECS["races"], layer, fmt="csv")
     assert dict(races.groupBy("race_year").count().collect()) == {2001: 2, 2002: 2}
+
+
+def test_full_refresh_from_csv_deliveries(spark, raw_root, tmp_path):
+    from pitwall.plans.pipeline import full_refresh
+    from pitwall.sources import Layer, fresh_name
+
+    curated = Layer(fresh_name("curated"), str(tmp_path / "curated"))
+    presentation = Layer(fresh_name("presentation"), str(tmp_path / "presentation"))
+    expected = {
+        "circuits": 2, "races": 4, "constructors": 3, "drivers": 4, "results": 14, "pitstops": 2,
+        "laptimes": 2, "qualifying": 2, "calculated_race_results": 10, "race_results": 11,
+    }
+    for _ in range(2):
+        counts = dict(full_refresh(spark, raw_root, curated, presentation, fmt="csv").collect())
+        assert counts == expected
