@@ -39,12 +39,17 @@ def connected_components(
     labels = _persist(edges.select(node).distinct().withColumn("component", F.col(node)))
     for _ in range(max_iterations):
         group_label = edges.join(labels, node).groupBy(*group).agg(F.min("component").alias("_g"))
-        update = edges.join(group_label, group).groupBy(node).agg(F.min("_g").alias("component"))
+        update = (
+            edges.join(group_label, group)
+            .groupBy(node)
+            .agg(F.min("_g").alias("component"))
+            .join(labels.withColumnRenamed("component", "_old"), node)
+            .withColumn("_changed", F.col("component") != F.col("_old"))
+        )
+        # The comparison is part of the checkpointed step, so the convergence test only scans it.
         update = _persist(update)
-        changed = update.join(labels.withColumnRenamed("component", "_old"), node).where(
-            F.col("component") != F.col("_old")
-        ).count()
-        labels = update
+        changed = update.where("_changed").count()
+        labels = update.select(node, "component")
         if changed == 0:
             break
     return labels
