@@ -66,3 +66,12 @@ def test_repartitioned_input_changes_nothing(spark, sf_small):
 
 def _order(row) -> tuple:
     return tuple((v is not None, v) for v in row)
+
+
+def test_pit_stop_position_changes_join_reuses_the_lap_shuffle(spark, sf_small):
+    from pitwall.plans import pits
+
+    plan = _plan(pits.run_pit_stop_position_changes(spark, sf_small))
+    lap_scans = [s for s in _scans(pits.run_pit_stop_position_changes(spark, sf_small)) if "lap_times.parquet" in s]
+    assert len(lap_scans) == 1
+    assert plan.count("Exchange") - plan.count("BroadcastExchange") <= 3
