@@ -276,7 +276,8 @@ def fn_ingestion_timestamp(spark: SparkSession, raw_root: str, at: _dt.datetime
 
 def fn_position_points(spark: SparkSession, raw_root: str) -> DataFrame:
     """The uniform score of every result: 11 - position (NULL for unclassified cars)."""
-    return read_raw(spark, raw_root, "results").select("resultId", position_points("position").alias("calculated_points"))
+    results = read_raw(spark, raw_root, "results")
+    return results.select("resultId", position_points("position").alias("calculated_points"))
 
 
 def fn_conditional(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -311,7 +312,9 @@ SCAN_CATALOG_TABLE_SQL = "SELECT * FROM drivers"
 
 SINK_TABLE_OVERWRITE_SQL = "SELECT * FROM constructors"
 
-SINK_TABLE_PARTITIONED_SQL = 'SELECT raceId, driverId, lap, "time", duration, milliseconds, file_date, stop FROM pit_stops'
+SINK_TABLE_PARTITIONED_SQL = (
+    'SELECT raceId, driverId, lap, "time", duration, milliseconds, file_date, stop FROM pit_stops'
+)
 
 SINK_CTAS_SQL = CALCULATED_RACE_RESULTS_SQL
 
@@ -319,11 +322,16 @@ SINK_DATABASE_LOCATION_SQL = "SELECT * FROM circuits"
 
 PROJECT_DROP_SQL = "SELECT * EXCLUDE (url) FROM circuits"
 
-PROJECT_RENAME_SQL = 'SELECT raceId AS race_id, driverId AS driver_id, lap, position, "time", milliseconds, file_date FROM lap_times'
+PROJECT_RENAME_SQL = (
+    'SELECT raceId AS race_id, driverId AS driver_id, lap, position, "time", milliseconds, file_date '
+    "FROM lap_times"
+)
 
 PROJECT_DERIVE_SQL = f"SELECT ra.*, {RACE_START_SQL} AS race_timestamp FROM races ra"
 
-PROJECT_SELECT_SQL = "SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, position, points FROM results"
+PROJECT_SELECT_SQL = (
+    "SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, position, points FROM results"
+)
 
 FILTER_COMPARISON_SQL = "SELECT * FROM results WHERE position <= 10"
 
@@ -354,7 +362,10 @@ AGG_COUNT_SUM_AVG_SQL = _TEAM_MEASURES_SQL
 
 AGG_MULTI_KEY_SQL = _SEASON_TEAM_MEASURES_SQL
 
-AGG_SUM_FLOAT_SQL = f"SELECT race_year, team, CAST(sum(points) AS DOUBLE) AS total_points FROM ({RACE_RESULTS_SQL}) GROUP BY 1, 2"
+AGG_SUM_FLOAT_SQL = (
+    f"SELECT race_year, team, CAST(sum(points) AS DOUBLE) AS total_points "
+    f"FROM ({RACE_RESULTS_SQL}) GROUP BY 1, 2"
+)
 
 AGG_CONDITIONAL_COUNT_SQL = (
     f"SELECT race_year, driver_name, count(*) FILTER (WHERE position = 1) AS wins "
