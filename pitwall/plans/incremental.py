@@ -140,9 +140,9 @@ class DeliveryLog:
     """Restartable delivery-by-delivery load into a log-structured table.
 
     Deliveries (one ``file_date`` each) are applied in date order, a few
-    consecutive dates per commit: the commit's rows are written to a folder
-    named after its first date, then its dates are appended to the commit
-    log. Readers only see committed dates, so a commit written half-way by a
+    consecutive dates per commit: one pass over the pending deliveries writes
+    each commit's rows to a folder named after its first date, then the
+    commits' dates are appended to the commit log one commit at a time. Readers only see committed dates, so a commit written half-way by a
     stopped run stays invisible; the restart starts at that same first date,
     so it rewrites the same folder whole before committing it.
     """
@@ -178,23 +178,30 @@ class DeliveryLog:
         crash would, between two commits).
         """
         todo = self.pending(spark, incoming)
-        commits = 0
-        for start in range(0, len(todo), per_commit):
-            if max_commits is not None and commits >= max_commits:
-                break
-            dates = todo[start : start + per_commit]
-            batch = incoming.where(F.col(self.version).isin(dates)).withColumn("_commit", F.lit(dates[0].isoformat()))
-            (
-                batch.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("_commit")
-                .parquet(self.data)
-            )
+        groups = [todo[i : i + per_commit] for i in range(0, len(todo), per_commit)]
+        if max_commits is not None:
+            groups = groups[:max_commits]
+        if not groups:
+            return 0
+        # One pass writes every group to its own folder (named after its first date); the
+        # date -> group map is bounded by the number of delivery days, so it is broadcast.
+        assignment = spark.createDataFrame(
+            [(d, g[0].isoformat()) for g in groups for d in g], f"{self.version} date, _commit string"
+        )
+        (
+            incoming.join(F.broadcast(assignment), self.version)
+            .repartition("_commit")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_commit")
+            .parquet(self.data)
+        )
+        # Then each group is committed in date order; until its dates are in the log, its rows stay invisible.
+        for dates in groups:
             spark.createDataFrame([(d,) for d in dates], f"{self.version} date").coalesce(1).write.mode(
                 "append"
             ).parquet(self.log)
-            commits += 1
-        return commits
+        return len(groups)
 
     def current(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The committed deliveries reduced to the latest version per key."""
