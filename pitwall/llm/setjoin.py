@@ -180,13 +180,14 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_groups(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of each row of ``documents`` (``doc_id, text``).
+    """``doc_id, n_shingles, component_id, row_key, component_key`` of each row of ``documents``.
 
     A set holds the distinct shingles of ``width`` words of the whole text, A-Z lower-cased; a shorter
     text is one shingle; a text that is NULL or has no words is empty and linked with nothing. Sets link
     when 100 * intersection >= percent * union. ``component_id`` is the smallest ``doc_id`` of the group;
     rows without an id join groups, but never name one (NULL if nobody else is there). Repeated rows and
-    ids are rows like others. Columns other than ``doc_id`` and ``text`` are not read.
+    ids are rows like others. ``row_key`` is ``xxhash64(doc_id, text)``, and ``component_key`` is that of the
+    row that names the group. Columns other than ``doc_id`` and ``text`` are not read.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("row"), "text", F.xxhash64("doc_id", "text").alias("key"))
     signed = stored(rows.mapInArrow(_signatures(width), SIGNATURES), "shingle-sets")
@@ -196,8 +197,9 @@ def similar_groups(documents: DataFrame, width: int, percent: int) -> DataFrame:
     lists = stored(ordered.mapInArrow(_lists, LISTS), "shingle-lists")
 
     # One row of each set stands for it: its text is read again where the set is compared.
-    firsts = signatures.where("set_id IS NOT NULL").groupBy("set_id")
-    firsts = firsts.agg(F.min("row").alias("row"), F.min("key").alias("key"))
+    first = F.min(F.struct(F.col("row").isNull(), "row", "key"))
+    firsts = signatures.where("set_id IS NOT NULL").groupBy("set_id").agg(first.alias("first"))
+    firsts = firsts.select("set_id", "first", F.col("first.key").alias("key"))
     near_head = lists.where(_may_link(percent, "n", "position", "head_n", "head_position"))
     near_head = near_head.select(F.col("set_id").alias("a"), F.col("head").alias("b")).distinct()
     linked = _compare(rows, firsts, near_head, width, percent, "links-to-heads")
@@ -228,13 +230,15 @@ def similar_groups(documents: DataFrame, width: int, percent: int) -> DataFrame:
         groups = connected_components(member, "node", ["via", "to"])
 
     grouped = firsts.join(groups.withColumnRenamed("node", "set_id"), "set_id")
-    least = grouped.groupBy("component").agg(F.min("row").alias("least"))
+    least = grouped.groupBy("component").agg(F.min("first").alias("least"))
     least = grouped.join(least, "component").select("set_id", "least")
-    names = firsts.join(least, "set_id", "left").select("set_id", F.coalesce("least", "row").alias("component_id"))
+    names = firsts.join(least, "set_id", "left").select("set_id", F.coalesce("least", "first").alias("least"))
     return signatures.join(names, "set_id", "left").select(
         F.col("row").alias("doc_id"),
         "n_shingles",
-        F.when(F.col("n_shingles") == 0, F.col("row")).otherwise(F.col("component_id")).alias("component_id"),
+        F.when(F.col("n_shingles") == 0, F.col("row")).otherwise(F.col("least.row")).alias("component_id"),
+        F.col("key").alias("row_key"),
+        F.coalesce("least.key", "key").alias("component_key"),
     )
 
 

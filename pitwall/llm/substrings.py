@@ -22,8 +22,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from pitwall.llm.suffixes import repeats_predecessor, suffix_array
 from pitwall.llm.tables import batch, maybe_among, read_table, stored
@@ -234,54 +235,58 @@ def _compared(length: int):
     return run
 
 
-def _cut(length: int):
-    """Spans to remove and what stays of each text."""
-    schema = pa.schema(
-        [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("spans", pa.list_(pa.list_(pa.int64()))), ("kept", pa.binary())]
-    )
+CUT = "struct<n_bytes: long, spans: array<array<long>>, kept: binary>"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            data, offsets = text_bytes(rows["text"])
-            tags = rows["tag"].to_numpy()
-            spans, kept = [], []
-            for i, repeats in enumerate(rows["repeats"]):
-                text = data[offsets[i] : offsets[i + 1]]
-                values = repeats.values
-                if values is None or not len(values):
-                    spans.append([])
-                    kept.append(text.tobytes())
-                    continue
-                place, windows = (values.field(c).to_numpy() for c in ("place", "windows"))
-                own = (place >> TAG_SHIFT) == (tags[i] >> TAG_SHIFT)
-                start = place[own] & ((1 << TAG_SHIFT) - 1)
-                depth = np.zeros(len(text) + 1, dtype=np.int64)
-                np.add.at(depth, start, 1)
-                np.add.at(depth, start + windows[own] + length - 1, -1)
-                gone = np.cumsum(depth[:-1]) > 0
-                edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
-                spans.append(edges.reshape(-1, 2).tolist())
-                kept.append(text[~gone].tobytes())
-            yield batch(schema, rows["doc_id"], np.diff(offsets), spans, kept)
 
-    return run
+def _cut(length: int):
+    """Size of each text, spans to remove and what stays, from its tag and the repeats found under its id."""
+
+    @arrow_udf(CUT)
+    def cut(texts: pa.Array, tags: pa.Array, found: pa.Array) -> pa.Array:
+        data, offsets = text_bytes(texts)
+        tags = tags.to_numpy(zero_copy_only=False)
+        spans, kept = [], []
+        for i, repeats in enumerate(found):
+            text = data[offsets[i] : offsets[i + 1]]
+            values = repeats.values
+            if values is None or not len(values):
+                spans.append([])
+                kept.append(text.tobytes())
+                continue
+            place, windows = (values.field(c).to_numpy() for c in ("place", "windows"))
+            own = (place >> TAG_SHIFT) == (tags[i] >> TAG_SHIFT)
+            start = place[own] & ((1 << TAG_SHIFT) - 1)
+            depth = np.zeros(len(text) + 1, dtype=np.int64)
+            np.add.at(depth, start, 1)
+            np.add.at(depth, start + windows[own] + length - 1, -1)
+            gone = np.cumsum(depth[:-1]) > 0
+            edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
+            spans.append(edges.reshape(-1, 2).tolist())
+            kept.append(text[~gone].tobytes())
+        parts = [
+            pa.array(np.diff(offsets), pa.int64()), pa.array(spans, pa.list_(pa.list_(pa.int64()))), pa.array(kept, pa.binary())
+        ]
+        return pa.StructArray.from_arrays(parts, names=["n_bytes", "spans", "kept"])
+
+    return cut
 
 
 def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
-    """``doc_id, n_bytes, spans, kept`` of each row of ``documents`` (``doc_id, text``).
-
-    A byte of the UTF-8 text goes when it lies in a string of ``length`` bytes that also starts earlier: in
-    a text with a smaller ``doc_id``, or before in the same text. Matches never cross texts and may overlap;
-    they are judged on the whole input. ``spans`` lists the removed runs as ``[start, end)`` byte offsets,
-    and ``kept`` holds the other bytes. A NULL text is empty. NULL ids come first. Texts that share an id
-    are compared in an order of their own; a row repeated as a whole counts as one text, in every copy.
-    Columns other than ``doc_id`` and ``text`` are not read.
+    """``row, cut`` for each row of ``documents`` (``doc_id, text`` and any other columns).
+
+    ``row`` holds the row as it was, ``cut`` what becomes of its text: ``n_bytes``, its size in UTF-8;
+    ``spans``, the removed runs as ``[start, end)`` byte offsets; ``kept``, the other bytes. A byte goes when
+    it lies in a string of ``length`` bytes that also starts earlier: in a text with a smaller ``doc_id``, or
+    before in the same text. Matches never cross texts and may overlap; they are judged on the whole input.
+    A NULL text is empty. NULL ids come first. Texts that share an id are compared in an order of their own;
+    a row repeated as a whole counts as one text, in every copy.
     """
-    texts = documents.select(
+    rows = documents.select(
+        F.struct(*(documents[c] for c in documents.columns)).alias("row"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
         (F.shiftrightunsigned(F.xxhash64("text"), 45).bitwiseAND((1 << 19) - 1) * (1 << TAG_SHIFT)).alias("tag"),
-        "text",
     )
+    texts = rows.select("doc", "tag", F.col("row.text").alias("text"))
     segments = texts.mapInArrow(_segments(length), SEGMENTS)
     segments = segments.repartition("anchor").sortWithinPartitions("anchor", "segment", "doc", "place")
     marked = stored(segments.mapInArrow(_marked, MARKED), "text-segments")
@@ -302,18 +307,27 @@ def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
 
     repeats = marked.where("repeated").select("doc", "place", "windows").unionByName(compared)
     repeats = repeats.groupBy("doc").agg(F.collect_list(F.struct("place", "windows")).alias("repeats"))
-    rows = texts.join(repeats, "doc", "left").select(
-        F.when(F.col("doc") != NO_ID, F.col("doc")).alias("doc_id"), "tag", "text", "repeats"
-    )
-    return rows.mapInArrow(_cut(length), "doc_id long, n_bytes long, spans array<array<long>>, kept binary")
+    rows = rows.join(repeats, "doc", "left")
+    return rows.select("row", _cut(length)("row.text", "tag", "repeats").alias("cut"))
 
 
 def run_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What stays of each text in ``documents`` when strings of 100 bytes may occur only once."""
-    return without_repeats(read_table(spark, root, "documents")).select(
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    return without_repeats(documents).select("row.doc_id", "cut.*").select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def whole_characters(kept: Column) -> Column:
+    """UTF-8 bytes as text, without characters of which only a part is left."""
+
+    @arrow_udf("string")
+    def decoded(parts: pa.Array) -> pa.Array:
+        return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in parts.to_pylist()], pa.string())
+
+    return decoded(kept)
