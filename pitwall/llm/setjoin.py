@@ -155,30 +155,23 @@ def _may_link(percent: int, n: str, position: str, other_n: str, other_position:
     )
 
 
-def _hashes_of(width: int):
-    """``set_id, hashes`` of each row."""
-    schema = pa.schema([("set_id", pa.int64()), ("hashes", pa.list_(pa.int64()))])
+def _linked(width: int, percent: int):
+    """The pairs ``a, b`` whose whole sets, taken from ``text_a`` and ``text_b``, are similar enough."""
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for rows in batches:
-            for start in range(0, rows.num_rows, 256):
-                part = rows.slice(start, 256)
-                sets = [h.astype(np.int64) for h in shingle_sets(part["text"], width, powers)]
-                yield batch(schema, part["set_id"], sets)
+            sets = (shingle_sets(rows[side], width, powers) for side in ("text_a", "text_b"))
+            link = []
+            for one, other in zip(*sets, strict=True):
+                common = len(np.intersect1d(one, other, assume_unique=True))
+                link.append(100 * common >= percent * (len(one) + len(other) - common))
+            yield rows.select(["a", "b"]).filter(pa.array(link, pa.bool_())).cast(schema)
 
     return run
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose whole sets are similar enough."""
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("hashes").alias(f"of_{side}")), side)
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - common
-    return pairs.where(100 * common >= percent * union).select("a", "b")
-
-
 def similar_groups(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id, n_shingles, component_id, row_key, component_key`` of each row of ``documents``.
 
@@ -250,10 +243,11 @@ def _compare(
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     chosen = stored(firsts.join(needed, "set_id", "left_semi").select("set_id", "key"), f"{label}-sets")
     texts = rows.where(maybe_among(chosen, "key")(F.col("key"))).select("key", "text")
-    sets = texts.join(chosen, "key").mapInArrow(_hashes_of(width), "set_id long, hashes array<long>")
     # A row that is repeated as a whole comes more than once.
-    sets = sets.dropDuplicates(["set_id"])
-    return stored(_linked(pairs, sets, percent), label)
+    texts = texts.join(chosen, "key").dropDuplicates(["set_id"])
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("set_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+    return stored(pairs.mapInArrow(_linked(width, percent), "a long, b long"), label)
 
 
 def run_similar_groups(spark: SparkSession, root: str) -> DataFrame:
