@@ -47,6 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("raw")
     refresh.add_argument("curated_root")
     refresh.add_argument("presentation_root")
+    refresh.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="of the raw tables")
     refresh.add_argument("--curated-db", default="curated")
     refresh.add_argument("--presentation-db", default="presentation")
     run = sub.add_parser("run", help="run one job and write its result as Parquet")
@@ -67,6 +68,7 @@ def main(argv: list[str] | None = None) -> None:
             args.raw,
             Layer(args.curated_db, args.curated_root),
             Layer(args.presentation_db, args.presentation_root),
+            fmt=args.format,
         )
         counts.show(truncate=False)
     else:

@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A clock time written as two-digit hours, minutes and seconds: 00:00:00 to 23:59:59.
-CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # A lap or session time: minutes:seconds.milliseconds, seconds below 60 (e.g. 1:27.452).
-LAP_TIME = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})$"
+LAP_TIME = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})\z"
 # A stop duration in seconds: seconds.milliseconds (e.g. 23.227).
-SECONDS_TIME = r"^([0-9]+)\.([0-9]{3})$"
+SECONDS_TIME = r"^([0-9]+)\.([0-9]{3})\z"
 # Null marker used by the raw text columns.
 NULL_MARKER = "\\N"
 

@@ -31,7 +31,8 @@ def connected_components(
 
     Two nodes are connected when they share a group. Min-label propagation:
     each group takes the smallest label among its members, each node the
-    smallest label among its groups, until no label changes.
+    smallest label among its groups, until no label changes. Labels that
+    still change after ``max_iterations`` are an error, never a result.
     """
     ensure_checkpoint_dir(membership.sparkSession)
     group = list(group)
@@ -51,8 +52,8 @@ def connected_components(
         changed = update.where("_changed").count()
         labels = update.select(node, "component")
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"labels still changed after {max_iterations} iterations; allow more")
 
 
 def bfs_hops(membership: DataFrame, node: str, group: Sequence[str], source, max_hops: int = 1000) -> DataFrame:
@@ -70,7 +71,7 @@ def bfs_hops(membership: DataFrame, node: str, group: Sequence[str], source, max
         reached = edges.join(groups, group, "left_semi").select(node).distinct()
         new = _persist(reached.join(visited, node, "left_anti").withColumn("hops", F.lit(hop)))
         if new.isEmpty():
-            break
+            return visited.withColumn("hops", F.col("hops").cast("int"))
         visited = _persist(visited.unionByName(new))
         frontier = new
-    return visited.withColumn("hops", F.col("hops").cast("int"))
+    raise RuntimeError(f"nodes were still reached at {max_hops} hops; allow more")

@@ -25,6 +25,22 @@ from pitwall.operators.versions import latest_delivery_per_group, latest_version
 BUCKET = "_bucket"
 
 
+def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is no such path; any other fault is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark job has written ``path`` to its end."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 @dataclass(frozen=True)
 class BucketedTable:
     """A Parquet table at ``path``, one folder per hash bucket of ``key``."""
@@ -38,11 +54,8 @@ class BucketedTable:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The stored rows (empty, with ``schema``, before the first merge)."""
-        try:
-            stored = spark.read.parquet(self.path)
-        except AnalysisException:
-            return spark.createDataFrame([], schema)
-        return stored.select(*schema.fieldNames())
+        stored = stored_rows(spark, self.path)
+        return spark.createDataFrame([], schema) if stored is None else stored.select(*schema.fieldNames())
 
     def merge(
         self,
@@ -58,9 +71,14 @@ class BucketedTable:
         before the rows are gathered by bucket, with its own shuffle by key,
         so copies of a row are collapsed inside each task first and a key
         with a huge number of copies never reaches one task whole. Merged
-        buckets are then written to ``staging`` (a folder not used before),
-        one file per bucket, so the table is never read and overwritten by
-        the same job.
+        buckets are then written to ``staging``, one file per bucket, so the
+        table is never read and overwritten by the same job.
+
+        ``staging`` names this delivery: no other may use it. When a stopped
+        merge is run again, a complete staged copy is put in place as it is -
+        the stop may have left the table half overwritten - and an incomplete
+        one is written anew. A delivery with columns that the table lacks, or
+        without some that it has, is refused.
 
         Dynamic overwrite replaces only buckets that receive rows, so a rule
         must never empty a touched bucket; both rules below keep at least the
@@ -68,17 +86,18 @@ class BucketedTable:
         delivery of a group, is always among the incoming or stored rows).
         """
         columns = incoming.columns
-        tagged = self.bucket_of(incoming)
-        touched = tagged.select(BUCKET).distinct()
-        try:
-            stored = spark.read.parquet(self.path)
-            # The touched-bucket list holds at most ``buckets`` values, so broadcasting it is bounded.
-            stored = stored.join(F.broadcast(touched), BUCKET, "left_semi").select(*columns, BUCKET)
-            combined = stored.unionByName(tagged)
-        except AnalysisException:
-            combined = tagged
-        merged = reduce(combined, [BUCKET]).select(*columns, BUCKET)
-        merged.repartition(self.buckets, BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
+        if not is_complete(spark, staging):
+            tagged = self.bucket_of(incoming)
+            combined, stored = tagged, stored_rows(spark, self.path)
+            if stored is not None:
+                if set(stored.columns) != {*columns, BUCKET}:
+                    raise ValueError(f"{self.path} has columns {stored.columns}, the delivery {columns}")
+                # The touched-bucket list holds at most ``buckets`` values, so broadcasting it is bounded.
+                touched = tagged.select(BUCKET).distinct()
+                stored = stored.join(F.broadcast(touched), BUCKET, "left_semi").select(*columns, BUCKET)
+                combined = stored.unionByName(tagged)
+            merged = reduce(combined, [BUCKET]).select(*columns, BUCKET)
+            merged.repartition(self.buckets, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
         (
             spark.read.parquet(staging)
             .select(*columns, BUCKET)

@@ -29,9 +29,9 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from pitwall.functions import count_where
 from pitwall.operators import BucketedTable, keep_latest, keep_newest_delivery, latest_versions, rank_by
-from pitwall.operators.merge import BUCKET
+from pitwall.operators.merge import BUCKET, is_complete, stored_rows
 from pitwall.plans.common import CURRENT_QUALIFYING_SQL, CURRENT_RESULTS_SQL
-from pitwall.sources import fresh_folder, read_raw
+from pitwall.sources import fresh_folder, fresh_name, read_raw
 
 # Raw results columns and their snake-case names in the current results table.
 RESULT_COLUMNS = (
@@ -64,7 +64,8 @@ def snake(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
 def delivery_batches(deliveries: DataFrame, batches: int, version: str = "file_date") -> list[DataFrame]:
     """Split deliveries into ``batches`` consecutive date ranges, newest range first.
 
-    Only the smallest and largest delivery date reach the driver.
+    Only the smallest and largest delivery date reach the driver. Rows without
+    a date count as the oldest.
     """
     lo, hi = deliveries.agg(F.min(version), F.max(version)).first()
     if lo is None:
@@ -76,15 +77,18 @@ def delivery_batches(deliveries: DataFrame, batches: int, version: str = "file_d
         for a, b in zip(edges[:-1], edges[1:])
     ]
     ranges[-1] = deliveries.where(F.col(version) >= F.lit(edges[-2]))
+    undated = F.col(version).isNull()
+    ranges[0] = deliveries.where(undated | (F.col(version) < F.lit(edges[1]))) if batches > 1 else deliveries
     return list(reversed(ranges))
 
 
 def merge_deliveries(
     spark: SparkSession, table: BucketedTable, deliveries: Sequence[DataFrame], rule, root: str
 ) -> None:
-    """Merge each batch of deliveries into ``table`` in the given order."""
+    """Merge each batch of deliveries into ``table``, which may hold earlier ones, in the given order."""
+    run = fresh_name("merge")
     for i, batch in enumerate(deliveries):
-        table.merge(spark, batch, rule, staging=f"{root}/_staging/{i}")
+        table.merge(spark, batch, rule, staging=f"{root}/_staging/{run}-{i}")
 
 
 def _upsert_job(
@@ -235,20 +239,7 @@ class SeasonStandings:
     def apply(self, delivery: DataFrame, batch_id: int) -> None:
         spark = delivery.sparkSession
         incoming = delivery.select("resultId", "raceId", self.entity, "points", "position", "file_date")
-        try:
-            # Joining on the bucket as well lets Spark prune the stored table to the buckets
-            # holding this delivery's result ids (dynamic partition pruning).
-            ids = self.current.bucket_of(incoming.select("resultId").distinct())
-            replaced = (
-                spark.read.parquet(self.current.path)
-                .join(ids, [BUCKET, "resultId"], "left_semi")
-                .select("raceId")
-            )
-            race_ids = incoming.select("raceId").unionByName(replaced)
-        except AnalysisException:
-            race_ids = incoming.select("raceId")
-        # Seasons are a bounded set (one value per year of racing), read before the merge rewrites them.
-        seasons = [r[0] for r in race_ids.join(self.races, "raceId").select("race_year").distinct().collect()]
+        seasons = self._touched_seasons(spark, incoming, batch_id)
         self.current.merge(spark, incoming, keep_latest(["resultId"], "file_date"), f"{self.root}/_staging/{batch_id}")
         if not seasons:
             return
@@ -259,16 +250,40 @@ class SeasonStandings:
             count_where(F.col("position") == 1).alias("wins"),
         )
         ranked = rank_by(totals, ["total_points", "wins"], partition_by=["race_year"])
+        # A season that lost its last result gets a row without a rank, which replaces what was stored.
+        every = spark.createDataFrame([(s,) for s in seasons], "race_year int")
         (
-            ranked.repartition("race_year")
+            every.join(ranked, "race_year", "left")
+            .repartition("race_year")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("race_year")
             .parquet(self.standings)
         )
 
+    def _touched_seasons(self, spark: SparkSession, incoming: DataFrame, batch_id: int) -> list[int]:
+        """Seasons of the results that a delivery changes, before and after; the same when it is applied again."""
+        path = f"{self.root}/_seasons/{batch_id}"
+        if not is_complete(spark, path):
+            changes, stored = incoming, stored_rows(spark, self.current.path)
+            race_ids = incoming.select("raceId")
+            if stored is not None:
+                # Joining on the bucket as well lets Spark read only the buckets of this delivery's result ids.
+                ids = self.current.bucket_of(incoming.select("resultId").distinct())
+                held = stored.join(ids, [BUCKET, "resultId"], "left_semi")
+                held = held.select("resultId", F.col("raceId").alias("_race"), F.col("file_date").alias("_date"))
+                changes = incoming.join(held, "resultId", "left").where(
+                    F.col("_date").isNull() | (F.col("file_date") > F.col("_date"))
+                )
+                race_ids = changes.select("raceId").unionByName(changes.select(F.col("_race").alias("raceId")))
+            seasons = race_ids.join(self.races, "raceId").select("race_year").distinct()
+            seasons.write.mode("overwrite").parquet(path)
+        # A bounded set: one value per year of racing.
+        return [r[0] for r in spark.read.schema("race_year int").parquet(path).collect()]
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.standings).select("race_year", self.out_name, "total_points", "wins", "rank")
+        stored = spark.read.parquet(self.standings).where("rank IS NOT NULL")
+        return stored.select("race_year", self.out_name, "total_points", "wins", "rank")
 
 
 def _standings_job(spark: SparkSession, raw_root: str, entity: str, out_name: str, label: str) -> DataFrame:

@@ -259,7 +259,8 @@ def run_laps_led(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def run_lead_changes(spark: SparkSession, raw_root: str) -> DataFrame:
     """Lead changes per race."""
-    return lead_changes(_laps(spark, raw_root))
+    leading = read_raw(spark, raw_root, "lap_times").where("position = 1")
+    return lead_changes(laps_by_race(leading))
 
 
 def run_gap_to_leader(spark: SparkSession, raw_root: str) -> DataFrame:

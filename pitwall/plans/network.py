@@ -90,7 +90,7 @@ def beat_graph_rank(
     own_after = Window.partitionBy("raceId", "driverId").orderBy("position").rangeBetween(1, Window.unboundedFollowing)
     all_nodes = Window.partitionBy()
     scores = nodes.select("driverId", "out_links", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
-    done = 0
+    done, moved = 0, None
     while done < max_iterations:
         # ``steps_per_job`` iterations are chained lazily and run as one job. Each
         # iteration reads the previous state once: its score share, old score,
@@ -135,6 +135,8 @@ def beat_graph_rank(
         scores = scores.drop("_moved")
         if moved is not None and moved < tolerance:
             break
+    else:
+        raise RuntimeError(f"scores still moved by {moved} after {max_iterations} iterations; allow more")
     linked.unpersist()
     ranked = scores.withColumn("rank", F.rank().over(Window.orderBy(F.col("score").desc())))
     return ranked.select(F.col("driverId").alias("driver_id"), "score", "rank")

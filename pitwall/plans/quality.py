@@ -235,7 +235,7 @@ def flag_results(results: DataFrame, races: DataFrame, drivers: DataFrame, const
     )
     pos, text = F.col("position"), F.col("positionText")
     mismatch = (pos.isNotNull() & ~text.eqNullSafe(pos.cast("string"))) | (
-        pos.isNull() & F.coalesce(text.rlike("^[0-9]+$"), F.lit(False))
+        pos.isNull() & F.coalesce(text.rlike(r"^[0-9]+\z"), F.lit(False))
     )
     reasons = _reasons(
         (F.col("raceId").isNull(), "null_race"),
