@@ -138,12 +138,14 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor, segment = values[:2]
         first = np.ones(len(anchor), dtype=bool)
         first[1:] = (anchor[1:] != anchor[:-1]) | (segment[1:] != segment[:-1])
+        heads = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
+        itself = (values[2:4] == values[2:4, heads]).all(axis=0)  # the same text, in a repeated row
         kinds = values[:, first]
         beside = kinds[0, 1:] == kinds[0, :-1]
         shares = np.append(False, beside) | np.append(beside, False)
         shares[0] |= held_shares
         held, held_shares = kinds[:, -1:], bool(shares[-1])
-        yield rows(values[:, ~first], True)
+        yield rows(values[:, ~first & ~itself], True)
         yield rows(kinds[:, :-1][:, shares[:-1]], False)
     if held_shares:
         yield rows(held, False)
