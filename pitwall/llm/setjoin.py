@@ -242,11 +242,13 @@ def _compare(
     pairs = stored(pairs, f"{label}-candidates")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     chosen = stored(firsts.join(needed, "set_id", "left_semi").select("set_id", "key"), f"{label}-sets")
-    texts = rows.where(maybe_among(chosen, "key")(F.col("key"))).select("key", "text")
-    # A row that is repeated as a whole comes more than once.
-    texts = texts.join(chosen, "key").dropDuplicates(["set_id"])
+    # Texts move by the key of their row: one shuffle serves to drop rows that are repeated as a whole and to join.
+    texts = rows.where(maybe_among(chosen, "key")(F.col("key"))).select("key", "text").dropDuplicates(["key"])
     for side in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("set_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+        pairs = pairs.join(chosen.select(F.col("set_id").alias(side), F.col("key").alias(f"key_{side}")), side)
+    for side in ("a", "b"):
+        text = texts.select(F.col("key").alias(f"key_{side}"), F.col("text").alias(f"text_{side}"))
+        pairs = pairs.join(text, f"key_{side}").drop(f"key_{side}")
     return stored(pairs.mapInArrow(_linked(width, percent), "a long, b long"), label)
 
 
