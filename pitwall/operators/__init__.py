@@ -1,7 +1,7 @@
 """Reusable DataFrame operators."""
 
 from pitwall.operators.merge import BucketedTable, keep_latest, keep_newest_delivery
-from pitwall.operators.ranking import rank_by, top_with_ties
+from pitwall.operators.ranking import rank_by, top_ranked
 from pitwall.operators.versions import distinct_rows, latest_delivery_per_group, latest_versions
 
 __all__ = [
@@ -12,5 +12,5 @@ __all__ = [
     "latest_delivery_per_group",
     "latest_versions",
     "rank_by",
-    "top_with_ties",
+    "top_ranked",
 ]

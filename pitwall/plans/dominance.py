@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators import rank_by, top_with_ties
+from pitwall.operators import rank_by, top_ranked
 from pitwall.plans.marts import CALCULATED_RACE_RESULTS_SQL, calculated_race_results_from_raw
 
 
@@ -24,16 +24,19 @@ def _measures(df: DataFrame, keys: list[str], score: str) -> DataFrame:
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_races"),
         F.sum(score).alias("total_points"),
-        F.avg(score).alias("avg_points"),
+        F.try_divide(F.sum(score), F.count(score)).alias("avg_points"),
     )
 
 
+def _regulars(scored: DataFrame, entity: str, more_than: int, score: str) -> DataFrame:
+    return _measures(scored, [entity], score).where(F.col("total_races") > more_than)
+
+
 def dominance_ranking(
     scored: DataFrame, entity: str, more_than: int, rank_name: str, score: str = "calculated_points"
 ) -> DataFrame:
     """Entities with more than ``more_than`` scored rows, ranked by mean score."""
-    kept = _measures(scored, [entity], score).where(F.col("total_races") > more_than)
-    return rank_by(kept, ["avg_points"], name=rank_name)
+    return rank_by(_regulars(scored, entity, more_than, score), ["avg_points"], name=rank_name)
 
 
 def dominance_trend(
@@ -50,8 +53,8 @@ def dominance_trend(
     takes a place but matches no row. The leader list is tiny; adaptive
     execution broadcasts it after measuring it.
     """
-    ranked = dominance_ranking(scored, entity, more_than, "_rank", score)
-    leaders = top_with_ties(ranked, "_rank", top_n).where(F.col(entity).isNotNull()).select(entity)
+    leaders = top_ranked(_regulars(scored, entity, more_than, score), ["avg_points"], top_n)
+    leaders = leaders.where(F.col(entity).isNotNull()).select(entity)
     per_period = _measures(scored.join(leaders, entity, "left_semi"), [period, entity], score)
     return per_period.orderBy(F.col(period).asc(), F.col("avg_points").desc())
 

@@ -249,7 +249,7 @@ class SeasonStandings:
             F.sum("points").cast("double").alias("total_points"),
             count_where(F.col("position") == 1).alias("wins"),
         )
-        ranked = rank_by(totals, ["total_points", "wins"], partition_by=["race_year"])
+        ranked = rank_by(totals, [F.round("total_points", 6), "wins"], partition_by=["race_year"])
         # A season that lost its last result gets a row without a rank, which replaces what was stored.
         every = spark.createDataFrame([(s,) for s in seasons], "race_year int")
         (

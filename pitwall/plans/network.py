@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators import rank_by
 from pitwall.operators.graph import bfs_hops, connected_components
 from pitwall.plans.common import CURRENT_RESULTS_SQL, current_results
 from pitwall.sources import ensure_checkpoint_dir
@@ -65,8 +66,10 @@ def beat_graph_rank(
     """PageRank on the graph where each car links to every car that finished ahead of it in a race.
 
     Scores sum to 1; drivers without outgoing links spread their score over
-    all drivers. Iterates until the scores move less than ``tolerance`` in
-    total (L1).
+    all drivers. What they spread adds the same to everyone, which only scales
+    the solution, so it is left out of the steps and made up for by scaling the
+    scores to a sum of 1 at the end. Iterates until the scores move less than
+    ``tolerance`` of their total (L1).
     """
     spark = current.sparkSession
     ensure_checkpoint_dir(spark)
@@ -88,14 +91,12 @@ def beat_graph_rank(
     linked = linked.repartition("raceId").cache()
     race_after = Window.partitionBy("raceId").orderBy("position").rangeBetween(1, Window.unboundedFollowing)
     own_after = Window.partitionBy("raceId", "driverId").orderBy("position").rangeBetween(1, Window.unboundedFollowing)
-    all_nodes = Window.partitionBy()
     scores = nodes.select("driverId", "out_links", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
     done, moved = 0, None
     while done < max_iterations:
         # ``steps_per_job`` iterations are chained lazily and run as one job. Each
-        # iteration reads the previous state once: its score share, old score,
-        # out-degree and the total score of drivers without outgoing links (a window
-        # sum over node rows) travel with every result row through the per-race sums.
+        # iteration reads the previous state once: its score share, old score and
+        # out-degree travel with every result row through the per-race sums.
         state = scores
         for _ in range(min(steps_per_job, max_iterations - done)):
             contrib = state.select(
@@ -103,7 +104,6 @@ def beat_graph_rank(
                 "out_links",
                 "score",
                 F.when(F.col("out_links") > 0, F.col("score") / F.col("out_links")).otherwise(0.0).alias("x"),
-                F.sum(F.when(F.col("out_links") == 0, F.col("score")).otherwise(0.0)).over(all_nodes).alias("_dangling"),
             )
             per_driver = (
                 linked.join(contrib, "driverId")
@@ -111,7 +111,6 @@ def beat_graph_rank(
                     "driverId",
                     "out_links",
                     "score",
-                    "_dangling",
                     (
                         F.coalesce(F.sum("x").over(race_after), F.lit(0.0))
                         - F.coalesce(F.sum("x").over(own_after), F.lit(0.0))
@@ -121,25 +120,24 @@ def beat_graph_rank(
                 .agg(
                     F.first("out_links").alias("out_links"),
                     F.first("score").alias("_old"),
-                    F.first("_dangling").alias("_dangling"),
                     F.sum("gain").alias("inflow"),
                 )
             )
-            new_score = F.lit((1.0 - damping) / n) + F.lit(damping) * (F.col("inflow") + F.col("_dangling") / n)
+            new_score = F.lit((1.0 - damping) / n) + F.lit(damping) * F.col("inflow")
             state = per_driver.select(
                 "driverId", "out_links", new_score.alias("score"), F.abs(new_score - F.col("_old")).alias("_moved")
             )
             done += 1
         scores = state.checkpoint(eager=True)
-        moved = scores.agg(F.sum("_moved")).first()[0]
+        moved, total = scores.agg(F.sum("_moved"), F.sum("score")).first()
         scores = scores.drop("_moved")
-        if moved is not None and moved < tolerance:
+        if moved is not None and moved < tolerance * total:
             break
     else:
         raise RuntimeError(f"scores still moved by {moved} after {max_iterations} iterations; allow more")
     linked.unpersist()
-    ranked = scores.withColumn("rank", F.rank().over(Window.orderBy(F.col("score").desc())))
-    return ranked.select(F.col("driverId").alias("driver_id"), "score", "rank")
+    shares = scores.select(F.col("driverId").alias("driver_id"), (F.col("score") / total).alias("score"))
+    return rank_by(shares, ["score"])
 
 
 def run_teammate_components(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions import count_where, full_name, load_time, position_points, start_timestamp
-from pitwall.plans.dominance import dominant_drivers_ranking
+from pitwall.operators import rank_by, top_ranked
+from pitwall.plans.dominance import dominant_drivers_ranking, dominant_teams_ranking
 from pitwall.plans.marts import (
     CALCULATED_RACE_RESULTS_SQL,
     RACE_RESULTS_SQL,
@@ -223,13 +224,9 @@ def agg_having(spark: SparkSession, raw_root: str, more_than: int = 50) -> DataF
 # Windows, sorts, top-k ------------------------------------------------------------------------
 
 
-def _team_measures(spark: SparkSession, raw_root: str) -> DataFrame:
-    return agg_count_sum_avg(spark, raw_root)
-
-
 def window_rank_global(spark: SparkSession, raw_root: str) -> DataFrame:
     """Every team ranked by mean uniform score (ties share a rank and leave a gap)."""
-    return _team_measures(spark, raw_root).withColumn("team_rank", F.rank().over(Window.orderBy(F.desc("avg_points"))))
+    return dominant_teams_ranking(calculated_race_results_from_raw(spark, raw_root), more_than=0)
 
 
 def window_rank_partitioned(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -237,8 +234,7 @@ def window_rank_partitioned(spark: SparkSession, raw_root: str) -> DataFrame:
     totals = race_results_from_raw(spark, raw_root).groupBy("race_year", "team").agg(
         F.sum("points").alias("total_points"), count_where(F.col("position") == 1).alias("wins")
     )
-    season = Window.partitionBy("race_year").orderBy(F.desc("total_points"), F.desc("wins"))
-    return totals.withColumn("rank", F.rank().over(season))
+    return rank_by(totals, [F.round("total_points", 6), "wins"], partition_by=["race_year"])
 
 
 def sort_desc(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -253,7 +249,7 @@ def sort_multi_key(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def topk_with_ties(spark: SparkSession, raw_root: str, k: int = 5) -> DataFrame:
     """Teams ranked ``k`` or better; ties at the edge are all kept."""
-    return window_rank_global(spark, raw_root).where(F.col("team_rank") <= k)
+    return top_ranked(agg_count_sum_avg(spark, raw_root), ["avg_points"], k, name="team_rank")
 
 
 # Column functions -----------------------------------------------------------------------------

@@ -21,7 +21,16 @@ from pyspark.sql.types import StringType
 
 from pitwall.functions import CLOCK_TIME, NULL_MARKER, lap_time_ms
 from pitwall.plans.common import CURRENT_RESULTS_SQL, current_results
-from pitwall.sources import FACT_TABLES, RAW_SCHEMAS, Layer, fresh_folder, fresh_name, read_raw
+from pitwall.plans.ingest import LAP_TIMES, RESULTS, TableSpec
+from pitwall.sources import (
+    FACT_TABLES,
+    RAW_SCHEMAS,
+    Layer,
+    ensure_checkpoint_dir,
+    fresh_folder,
+    fresh_name,
+    read_raw,
+)
 
 # Each reference checked by the orphan report: (table, column, referenced table, referenced key).
 REFERENCES = (
@@ -265,11 +274,16 @@ def flag_lap_times(lap_times: DataFrame, races: DataFrame, drivers: DataFrame) -
     return joined.withColumn("reasons", reasons).select(*lap_times.columns, "reasons")
 
 
-def split_by_reasons(flagged: DataFrame, layer: Layer, passed: str, quarantined: str) -> None:
-    """Store passing rows (without ``reasons``) and failing rows (whole, with ``reasons``) separately."""
+def split_by_reasons(flagged: DataFrame, layer: Layer, spec: TableSpec) -> None:
+    """Store passing rows as the curated table of ``spec``, and failing rows as delivered, with ``reasons``.
+
+    The rules are checked once: both tables are written from a checkpoint of the flagged rows.
+    """
+    ensure_checkpoint_dir(flagged.sparkSession)
+    flagged = flagged.checkpoint()
     failing = F.size("reasons") > 0
-    layer.write(flagged.where(~failing).drop("reasons"), passed)
-    layer.write(flagged.where(failing), quarantined)
+    layer.write(spec.reshape(flagged.where(~failing)), spec.curated)
+    layer.write(flagged.where(failing), f"{spec.curated}_quarantine")
 
 
 def load_audit(tables: dict[str, DataFrame], races: DataFrame) -> DataFrame:
@@ -383,7 +397,7 @@ def run_results_quarantine(spark: SparkSession, raw_root: str) -> DataFrame:
     raw = _raw(spark, raw_root)
     layer = _quality_layer(spark)
     flagged = flag_results(raw["results"], raw["races"], raw["drivers"], raw["constructors"])
-    split_by_reasons(flagged, layer, "results", "results_quarantine")
+    split_by_reasons(flagged, layer, RESULTS)
     return layer.read(spark, "results_quarantine").select(
         F.col("resultId").alias("result_id"), "file_date", "reasons"
     )
@@ -394,7 +408,7 @@ def run_lap_times_quarantine(spark: SparkSession, raw_root: str) -> DataFrame:
     raw = _raw(spark, raw_root)
     layer = _quality_layer(spark)
     flagged = flag_lap_times(raw["lap_times"], raw["races"], raw["drivers"])
-    split_by_reasons(flagged, layer, "laptimes", "laptimes_quarantine")
+    split_by_reasons(flagged, layer, LAP_TIMES)
     return layer.read(spark, "laptimes_quarantine").select(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", "reasons"
     )

@@ -35,7 +35,7 @@ def standings_by_id(known: DataFrame, entity: str, out_name: str) -> DataFrame:
         F.sum("points").cast("double").alias("total_points"),
         count_where(_win()).alias("wins"),
     )
-    return rank_by(totals, ["total_points", "wins"], partition_by=["race_year"])
+    return rank_by(totals, [F.round("total_points", 6), "wins"], partition_by=["race_year"])
 
 
 def points_progression(known: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def rescored_standings(known: DataFrame) -> DataFrame:
         F.sum(modern_score()).cast("long").alias("points"),
         count_where(_win()).alias("wins"),
     )
-    return rank_by(totals, ["points", "wins"], partition_by=["race_year"])
+    return rank_by(totals, [F.round("points", 6), "wins"], partition_by=["race_year"])
 
 
 def season_summary(races: DataFrame, known: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def standings(
         F.sum(points).cast("double").alias("total_points"),
         count_where(F.col("position") == 1).alias("wins"),
     )
-    return rank_by(totals, ["total_points", "wins"], partition_by=[period])
+    return rank_by(totals, [F.round("total_points", 6), "wins"], partition_by=[period])
 
 
 def driver_standings(race_results: DataFrame, year: int | str | None = None) -> DataFrame:

@@ -10,8 +10,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Rows of one key folder that one task writes; a larger folder is shared out among tasks.
+ROWS_PER_TASK = 5_000_000
+
+
+def gathered_by(df: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df`` with the rows of each key in one task, or in several where one would get too many.
+
+    The rows of each key are counted first. Rows of a large key are dealt out by the hash of all their
+    columns, so a repeated job deals them out alike. The session's partition count is kept: the cost of
+    writing by key grows with the number of folders, not bytes, so it must not be coalesced into a few tasks.
+    """
+    counts = df.groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).agg(F.count(F.lit(1)).alias("_rows"))
+    large = counts.where(F.col("_rows") > rows_per_task)
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
+    parts = F.coalesce(F.ceil(F.col("_rows") / rows_per_task), F.lit(1))
+    part = F.pmod(F.xxhash64(*df.columns), parts)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.join(large, same, "left").withColumn("_part", part).repartition(tasks, *keys, "_part").select(*df.columns)
 
 
 @dataclass(frozen=True)
@@ -41,16 +62,13 @@ class Layer:
     ) -> None:
         """Store ``df`` as ``database.table`` (Parquet), replacing it by default.
 
-        With partition keys the rows are first shuffled by those keys, so each
-        key's folder is written by one task instead of one file per task per key.
-        The shuffle keeps the session's partition count: the cost of such a
-        write grows with the number of key folders, not bytes, so it must not
-        be coalesced into a few tasks. ``mode="errorifexists"`` gives
-        create-table-as-select semantics.
+        With partition keys the rows are first gathered by those keys, so a
+        key's folder gets one file, or a few if it is large, instead of one
+        from every task. ``mode="errorifexists"`` gives create-table-as-select
+        semantics.
         """
         if partition_by:
-            tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            df = df.repartition(tasks, *partition_by)
+            df = gathered_by(df, partition_by)
         writer = df.write.format("parquet").mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -43,7 +43,7 @@ def duck_rows(con, sql: str, digits: int = 6) -> tuple[list[str], list[tuple]]:
     return rel.columns, [tuple(_norm(v, digits) for v in row) for row in rel.fetchall()]
 
 
-def assert_same_rows(df, con, sql: str, digits: int = 6, ordered_by: str | None = None) -> int:
+def assert_same_rows(df, con, sql: str, digits: int = 6, ordered_by: tuple[str, ...] = ()) -> int:
     """Spark rows equal DuckDB rows as multisets (and columns match by name and order)."""
     cols, expected = duck_rows(con, sql, digits)
     assert df.columns == cols, f"columns differ: {df.columns} vs {cols}"
@@ -52,7 +52,8 @@ def assert_same_rows(df, con, sql: str, digits: int = 6, ordered_by: str | None
         missing = list((Counter(expected) - Counter(got)).elements())[:5]
         extra = list((Counter(got) - Counter(expected)).elements())[:5]
         raise AssertionError(f"{len(got)} vs {len(expected)} rows; missing {missing}; unexpected {extra}")
-    if ordered_by is not None:
-        i = cols.index(ordered_by)
-        assert [r[i] for r in got] == [r[i] for r in expected], f"order of {ordered_by} differs"
+    places = [cols.index(c) for c in ordered_by]
+    assert [[r[i] for i in places] for r in got if places] == [
+        [r[i] for i in places] for r in expected if places
+    ], f"order of {ordered_by} differs"
     return len(got)

@@ -135,11 +135,11 @@ CASES = {
 }
 
 ORDERED = {
-    "calculated_results_newest_first": "race_year",
-    "dominant_teams_trend": "race_year",
-    "dominant_drivers_trend": "race_year",
-    "sort_desc": "race_year",
-    "sort_multi_key": "race_year",
+    "calculated_results_newest_first": ("race_year",),
+    "dominant_teams_trend": ("race_year", "avg_points"),
+    "dominant_drivers_trend": ("race_year", "avg_points"),
+    "sort_desc": ("race_year",),
+    "sort_multi_key": ("race_year", "avg_points"),
 }
 
 
@@ -151,4 +151,4 @@ def raw_root(request, data_dir):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, raw_root, name):
     run, sql = CASES[name]
-    assert_same_rows(run(spark, raw_root), duck(raw_root), sql, ordered_by=ORDERED.get(name))
+    assert_same_rows(run(spark, raw_root), duck(raw_root), sql, ordered_by=ORDERED.get(name, ()))
