@@ -87,10 +87,13 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     # Every distance above the leaf is one sum of powers of two, so each message is reached once.
     path = chosen.select("root", "leaf", "branch", F.col("leaf").alias("id"), F.col("depth").alias("place"))
     for k, lift in enumerate(lifts):
-        above = path.join(lift.select("id", "up"), "id").select(
-            "root", "leaf", "branch", F.col("up").alias("id"), (F.col("place") - (1 << k)).alias("place")
+        # Both come from one join: a union of the path with itself would double the plan at every step.
+        here = F.struct("id", "place")
+        above = F.struct(F.col("up").alias("id"), (F.col("place") - (1 << k)).alias("place"))
+        both = path.join(lift.select("id", "up"), "id", "left").select(
+            "root", "leaf", "branch", F.explode(F.array(here, above)).alias("message")
         )
-        path = path.unionByName(above)
+        path = both.where("message.id IS NOT NULL").select("root", "leaf", "branch", "message.id", "message.place")
     return path.join(rows.select("id", "role", "text"), "id").select("root", "leaf", "branch", "place", "role", "text")
 
 
