@@ -80,29 +80,58 @@ def test_cuts_equal_those_of_a_window_by_window_search(corpus, texts, monkeypatc
             assert row["kept"] == expected[row["doc_id"]]
 
 
-def test_repeated_units_go_and_their_offsets_stay(corpus, texts):
-    rows = without_repeated_units(corpus).collect()
-    assert len(rows) == len(texts)
-    whole = {}
-    for doc_id, text in texts:
-        whole.setdefault(doc_id, []).append(text)
-    seen = {}
-    for doc_id, text in sorted({r for r in texts if r[0] not in (None, 9)}):
-        for unit in re.split(r"(?<=[\n.!?])", text or ""):
-            plain = re.sub(r"[\W_]+", " ", unit.lower()).strip()
-            if len(plain.split(" ")) >= 8:
-                seen.setdefault(plain, doc_id)
-    for row in rows:
-        if row["doc_id"] in (None, 9) or len(whole[row["doc_id"]]) > 1 and len(set(whole[row["doc_id"]])) > 1:
-            continue
-        text = whole[row["doc_id"]][0]
-        rest = text
-        for gone in reversed(row["removed"] or []):
-            unit = text[gone["start"] : gone["start"] + gone["length"]]
-            assert gone["kept_in"] is None or gone["kept_in"] <= row["doc_id"]
-            assert re.sub(r"[\W_]+", " ", unit.lower()).strip() in seen
-            rest = rest[: gone["start"]] + rest[gone["start"] + gone["length"] :]
-        assert rest == row["text"]
+def plain(text):
+    return re.sub(r"[\W_]+", " ", text.lower()).strip()
+
+
+def expected_units(texts, min_words=8):
+    """Text without repeated lines and long sentences, and the removed spans, of each of ``texts`` in order."""
+    places, out = {}, []
+    for n, (_, text) in enumerate(texts):
+        at = 0
+        for line in re.split(r"(?<=\n)", text or ""):
+            places.setdefault(plain(line), (n, at))
+            start = at
+            for part in re.split(r"(?<=[.!?])", line):
+                if len(plain(part).split()) >= min_words and plain(part) != plain(line):
+                    places[plain(part)] = min(places.get(plain(part), (n, start)), (n, start))
+                start += len(part)
+            at += len(line)
+    for n, (_, text) in enumerate(texts):
+        at, kept, spans = 0, "", []
+        for line in re.split(r"(?<=\n)", text or ""):
+            if plain(line) and places[plain(line)] != (n, at):
+                spans.append((at, len(line), texts[places[plain(line)][0]][0]))
+                at += len(line)
+                continue
+            for part in re.split(r"(?<=[.!?])", line):
+                inner = len(plain(part).split()) >= min_words and plain(part) != plain(line)
+                if inner and places[plain(part)] != (n, at):
+                    spans.append((at, len(part), texts[places[plain(part)][0]][0]))
+                else:
+                    kept += part
+                at += len(part)
+        out.append((kept, spans))
+    return out
+
+
+def test_repeated_units_go_and_their_offsets_stay(spark, corpus, texts):
+    assert without_repeated_units(corpus).count() == len(texts)
+    single = sorted({r for r in texts if r[0] not in (None, 9)})
+    rows = without_repeated_units(spark.createDataFrame(single, "doc_id long, text string")).collect()
+    found = {r["doc_id"]: (r["text"] or "", [tuple(x) for x in r["removed"] or []], r["n_removed"]) for r in rows}
+    for (doc_id, _), (kept, spans) in zip(single, expected_units(single), strict=True):
+        assert found[doc_id] == (kept, spans, len(spans))
+
+
+def test_repeated_lines_of_short_sentences_or_without_spaces_go(spark):
+    rows = [
+        (1, "Read on. Sign up now!\nfirst\n---\n今天天气很好我们去公园。"),
+        (2, "second\nread on, sign up now\n---\n今天天气很好我们去公园。然后回家。"),
+        (3, "FIRST\nthird. Read on."),
+    ]
+    found = without_repeated_units(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {1: rows[0][1], 2: "second\n---\n然后回家。", 3: "third. Read on."}
 
 
 def test_empty_tables(nothing):
