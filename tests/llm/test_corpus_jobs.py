@@ -92,6 +92,15 @@ def test_license_notices(spark, nothing):
     assert license_notices(nothing).count() == 0
 
 
+def test_license_notices_inside_paragraphs(spark):
+    prose = "The harbour was quiet, and nobody on the long pier had seen the boats leave before the morning. " * 8
+    rows = [(n * 100 + i, f"{prose[:n]} {t} {prose}") for i, t in enumerate(TEMPLATES.values()) for n in (0, 90, 431, 700)]
+    rows += [(-1, f"{prose} {TEMPLATES['MIT']} {TEMPLATES['Apache-2.0']} {prose}")]
+    found = license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(n * 100 + i, name) for i, name in enumerate(TEMPLATES) for n in (0, 90, 431, 700)]
+    assert sorted((r["doc_id"], r["license"]) for r in found) == sorted([*expected, (-1, "MIT"), (-1, "Apache-2.0")])
+
+
 @pytest.mark.parametrize("size", [3, 1000])
 def test_token_files_of_any_block_size(spark, tmp_path, size, monkeypatch):
     monkeypatch.setattr("pitwall.llm.token_files.BLOCK_TOKENS", size)
