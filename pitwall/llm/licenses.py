@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.license_texts import TEXTS
 from pitwall.llm.tables import batch, read_table
 
 #: Common short notices, by the SPDX id of the license that they grant.
@@ -33,6 +34,12 @@ TEMPLATES = {
     "MPL-2.0": "This work is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 
+#: All known wordings of each license: the short notice, headers and full texts, and the SPDX line.
+WORDINGS = {
+    name: (*([TEMPLATES[name]] if name in TEMPLATES else []), *TEXTS.get(name, ()), f"SPDX-License-Identifier: {name}")
+    for name in sorted({*TEMPLATES, *TEXTS})
+}
+
 #: Only windows with one of these words are compressed.
 CANDIDATE = r"(?i)licen[sc]|rights\W+reserved|copyright|public\W+domain|redistribut"
 
@@ -119,7 +126,7 @@ def finder(templates: Mapping[str, str | Sequence[str]], least_reduction: float,
 
 def license_notices(
     documents: DataFrame,
-    templates: Mapping[str, str | Sequence[str]] = TEMPLATES,
+    templates: Mapping[str, str | Sequence[str]] = WORDINGS,
     least_reduction: float = 0.15,
     least_wording: float = 0.9,
 ) -> DataFrame:

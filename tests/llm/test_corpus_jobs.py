@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import textwrap
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.contamination import MASKS, WINDOW, contaminated
 from pitwall.llm.conversations import formatted, read_back, reply_paths, unescaped
+from pitwall.llm.license_texts import TEXTS
 from pitwall.llm.licenses import TEMPLATES, license_notices
 from pitwall.llm.packing import packed
 from pitwall.llm.quality import quality_score, train
@@ -101,6 +103,17 @@ def test_license_notices_inside_paragraphs(spark):
     assert sorted((r["doc_id"], r["license"]) for r in found) == sorted([*expected, (-1, "MIT"), (-1, "Apache-2.0")])
 
 
+def test_wrapped_license_texts_and_headers(spark):
+    rows, expected = [], []
+    for name, texts in TEXTS.items():
+        for text in texts:
+            lines = textwrap.wrap(" ".join(text.split()), 60)
+            expected.append((len(rows), name))
+            rows.append((len(rows), "import os\n# Copyright 2020 A. Author\n# " + "\n# ".join(lines) + "\n\nprint(os.name)\n"))
+    found = license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == expected
+
+
 @pytest.mark.parametrize("size", [3, 1000])
 def test_token_files_of_any_block_size(spark, tmp_path, size, monkeypatch):
     monkeypatch.setattr("pitwall.llm.token_files.BLOCK_TOKENS", size)
