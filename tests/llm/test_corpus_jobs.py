@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import textwrap
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.llm.contamination import MASKS, WINDOW, contaminated
+from pitwall.llm.contamination import MASKS, SHARE, WINDOW, contaminated, masks
 from pitwall.llm.conversations import formatted, read_back, reply_paths, unescaped
 from pitwall.llm.license_texts import TEXTS
 from pitwall.llm.licenses import TEMPLATES, license_notices
@@ -72,6 +73,25 @@ def test_masks_miss_no_two_substitutions():
                 assert any(not {a - at, b - at} & set(mask) for at in range(WINDOW - max(mask)))
 
 
+def test_masks_of_every_length_miss_no_allowed_substitutions():
+    for length in range(1, WINDOW + 1):
+        span, chosen = masks(length)
+        allowed = max(k for k in range(length) if length - k >= SHARE * length)
+        for gone in combinations(range(length), allowed):
+            places = [{at + k for k in mask} for mask in chosen for at in range(length - span + 1)]
+            assert any(not place & set(gone) for place in places), (length, gone)
+
+
+def test_short_benchmark_items_are_found(spark):
+    items = [(n, " ".join(f"w{n}x{i}" for i in range(n))) for n in range(1, 14)] + [(20, "水的沸点是多少度")]
+    rows = [(n, f"before {text} after") for n, text in items[:-1]] + [(20, "问题:水的沸点是多少度?")]
+    rows += [(100 + n, text.replace(f"w{n}x{n // 2}", "other")) for n, text in items[:-1]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    expected = [(n, n) for n, _ in items] + [(100 + n, n) for n in range(5, 14)]
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == expected
+
+
 def test_benchmark_items_are_found_despite_substitutions(spark, nothing):
     item = [f"w{i}" for i in range(30)]
     changed = [w if i % 6 else "x" for i, w in enumerate(item)]
