@@ -148,6 +148,23 @@ def retirement_model(known: DataFrame, last_training_season: int = LAST_TRAINING
     return train_and_score(features, numeric, "p_retire", last_training_season)
 
 
+def lap_consistency(laps: DataFrame, full_race: int = 5) -> DataFrame:
+    """Per driver the spread of lap times relative to their mean, averaged over races; first laps don't count.
+
+    Races with fewer than ``full_race`` timed laps say little on their own, so a driver's short races count
+    together as one, each measured against its own mean.
+    """
+    races = (
+        laps.where(F.col("milliseconds").isNotNull() & (F.col("lap") != 1))
+        .groupBy("raceId", "driverId")
+        .agg(F.try_divide(F.stddev_samp("milliseconds"), F.avg("milliseconds")).alias("_cv"), F.count(F.lit(1)).alias("_n"))
+    )
+    full = F.col("_n") >= full_race
+    pooled = F.sqrt(F.try_divide(F.sum((F.col("_n") - 1) * F.col("_cv") * F.col("_cv")), F.sum(F.col("_n") - 1)))
+    races = races.groupBy("driverId", full.alias("_full"), F.when(full, F.col("raceId")).alias("_race"))
+    return races.agg(pooled.alias("_cv")).groupBy("driverId").agg(F.avg("_cv").alias("lap_cv"))
+
+
 def driver_profiles(known: DataFrame, qualifying: DataFrame, laps: DataFrame) -> DataFrame:
     """Per driver: qualifying pace, overtaking, lap consistency and reliability."""
     pace = (
@@ -162,15 +179,7 @@ def driver_profiles(known: DataFrame, qualifying: DataFrame, laps: DataFrame) ->
         F.avg(F.col("position").isNotNull().cast("double")).alias("finish_rate"),
         F.count(F.lit(1)).alias("starts"),
     )
-    consistency = (
-        laps.where(F.col("milliseconds").isNotNull() & (F.col("lap") != 1))
-        .groupBy("raceId", "driverId")
-        .agg(F.try_divide(F.stddev_samp("milliseconds"), F.avg("milliseconds")).alias("_cv"), F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= 5)
-        .groupBy("driverId")
-        .agg(F.avg("_cv").alias("lap_cv"))
-    )
-    return racing.join(pace, "driverId", "left").join(consistency, "driverId", "left")
+    return racing.join(pace, "driverId", "left").join(lap_consistency(laps), "driverId", "left")
 
 
 STYLE_FEATURES = ["quali_gap_pct", "places_gained", "lap_cv", "finish_rate"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,3 +64,14 @@ def test_style_clusters_cover_every_driver(spark, raw_root):
     drivers = results_in_known_races(spark, raw_root).select("driverId").distinct().count()
     assert clusters.count() == drivers
     assert clusters.select("cluster").distinct().count() <= 4
+
+
+def test_short_races_count_for_consistency(spark):
+    times = {(1, 1): [100, 110, 90], (2, 1): [200, 220], (3, 2): [100, 110, 90, 100, 105], (4, 2): [50, 60], (5, 3): [70]}
+    rows = [(race, driver, lap, ms) for (race, driver), laps in times.items() for lap, ms in enumerate(laps, 2)]
+    laps = spark.createDataFrame(rows, "raceId long, driverId long, lap int, milliseconds long")
+    found = {r["driverId"]: r["lap_cv"] for r in models.lap_consistency(laps).collect()}
+    cv = {race: statistics.stdev(t) / statistics.mean(t) for (race, _), t in times.items() if len(t) > 1}
+    assert found[1] == pytest.approx(((2 * cv[1] ** 2 + cv[2] ** 2) / 3) ** 0.5)
+    assert found[2] == pytest.approx((cv[3] + cv[4]) / 2)
+    assert found[3] is None
