@@ -124,6 +124,7 @@ def test_license_notices_inside_paragraphs(spark):
 
 
 def test_wrapped_license_texts_and_headers(spark):
+    # The files and their author are made up for the test.
     rows, expected = [], []
     for name, texts in TEXTS.items():
         for text in texts:
