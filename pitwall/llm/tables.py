@@ -30,28 +30,40 @@ def _bit(column: Column) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
 
 
+def bit_set(places: DataFrame, column: str, bits: int) -> np.ndarray:
+    """One bit for each place from 0 to ``bits`` - 1, set where ``places[column]`` names it; for :func:`is_set`.
+
+    Tasks build the bits, so the driver gets ``bits`` / 8 bytes at most, however many places there are.
+    """
+    parts = places.groupBy(F.bitmap_bucket_number(column).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(column)).alias("bits")
+    )
+    mask = np.zeros((bits // 32768 + 2) * 4096, dtype=np.uint8)
+    for row in parts.collect():
+        at = row["bucket"] * 4096
+        mask[at : at + 4096] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return mask
+
+
+def is_set(mask: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether :func:`bit_set` has set each of ``places``. Spark keeps place 0 apart, before the other buckets."""
+    at = np.where(places == 0, 0, places.astype(np.int64) + 32767)
+    return (mask[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+
+
 def maybe_among(ids: DataFrame, column: str):
     """A function of a column: false only where its value is surely not in ``ids[column]``.
 
     It keeps rows that a later join would drop from being shuffled. The bits have a fixed size; with
     very many ids more rows pass, and the join decides.
     """
-    bits = (
-        ids.select(_bit(F.col(column)).alias("bit"))
-        .groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    )
-    mask = np.zeros((FILTER_BITS // 32768 + 2) * 4096, dtype=np.uint8)
-    for row in bits.collect():
-        at = row["bucket"] * 4096
-        mask[at : at + 4096] = np.frombuffer(row["bits"], dtype=np.uint8)
+    mask = bit_set(ids.select(_bit(F.col(column)).alias("bit")), "bit", FILTER_BITS)
 
     @pandas_udf("boolean")
-    def present(position: pd.Series, bucket: pd.Series) -> pd.Series:
-        at = bucket.to_numpy() * 32768 + position.to_numpy()
-        return pd.Series((mask[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+    def present(places: pd.Series) -> pd.Series:
+        return pd.Series(is_set(mask, places.to_numpy()))
 
-    return lambda c: present(F.bitmap_bit_position(_bit(c)), F.bitmap_bucket_number(_bit(c)))
+    return lambda c: present(_bit(c))
 
 
 def batch(schema: pa.Schema, *columns) -> pa.RecordBatch:

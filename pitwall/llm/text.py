@@ -75,8 +75,13 @@ def chunks(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = min(last, n)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, powers: Powers) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each whitespace-separated word (A-Z lower-cased), and the n + 1 word offsets of the rows."""
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, powers: Powers, letters: np.ndarray = ASCII_LOWER
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each whitespace-separated word, and the n + 1 word offsets of the rows.
+
+    ``letters`` maps each byte to the one that counts; by default A-Z are lower-cased.
+    """
     n = len(data)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
@@ -89,7 +94,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, powers: Powers) -> tuple[
     ends = np.flatnonzero(~blank & (after | edge[1:])) + 1
     up, down = powers.upto(n + 1)
     total = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(BYTE_VALUES[ASCII_LOWER[data]] * up[:n], out=total[1:])
+    np.cumsum(BYTE_VALUES[letters[data]] * up[:n], out=total[1:])
     words = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
     return words, np.searchsorted(starts, offsets)
 
