@@ -75,28 +75,36 @@ def chunks(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = min(last, n)
 
 
-def word_hashes(
-    data: np.ndarray, offsets: np.ndarray, powers: Powers, letters: np.ndarray = ASCII_LOWER
-) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each whitespace-separated word, and the n + 1 word offsets of the rows.
-
-    ``letters`` maps each byte to the one that counts; by default A-Z are lower-cased.
-    """
+def word_spans(data: np.ndarray, offsets: np.ndarray, blanks: np.ndarray = WHITESPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of all rows start and end: longest runs of bytes that aren't ``blanks``."""
     n = len(data)
-    if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    blank = WHITESPACE[data]
+    blank = blanks[data]
     edge = np.zeros(n + 1, dtype=bool)
     edge[offsets] = True
     before, after = np.ones(n, dtype=bool), np.ones(n, dtype=bool)
     before[1:], after[:-1] = blank[:-1], blank[1:]
-    starts = np.flatnonzero(~blank & (before | edge[:-1]))
-    ends = np.flatnonzero(~blank & (after | edge[1:])) + 1
+    return np.flatnonzero(~blank & (before | edge[:-1])), np.flatnonzero(~blank & (after | edge[1:])) + 1
+
+
+def span_hashes(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: Powers, letters: np.ndarray = ASCII_LOWER
+) -> np.ndarray:
+    """Hash of each span of bytes. ``letters`` maps each byte to the one that counts; by default A-Z are lower-cased."""
+    n = len(data)
     up, down = powers.upto(n + 1)
     total = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(BYTE_VALUES[letters[data]] * up[:n], out=total[1:])
-    words = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    return words, np.searchsorted(starts, offsets)
+    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, powers: Powers, letters: np.ndarray = ASCII_LOWER
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each whitespace-separated word, and the n + 1 word offsets of the rows."""
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    starts, ends = word_spans(data, offsets)
+    return span_hashes(data, starts, ends, powers, letters), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(column: pa.Array, width: int, powers: Powers) -> Iterator[np.ndarray]:
