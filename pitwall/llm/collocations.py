@@ -29,7 +29,10 @@ DEPTH = 4
 BUDGET = 1 << 21
 
 #: Bytes of text whose suffixes are sorted and counted before they are sent.
-SENT_AT_ONCE = 8 << 20
+SENT_AT_ONCE = 4 << 20
+
+#: The most frequent words have the same number everywhere; others are sent along with the suffixes that use them.
+NUMBERED = (1 << 15) - 1
 
 #: Bits of the sets of frequent words: 1 MB each. With very many words some rare ones pass as frequent, at a cost only.
 WORD_BITS = 1 << 23
@@ -63,7 +66,7 @@ def _words(rows: pa.RecordBatch, powers: Powers, size: int) -> Iterator[tuple[np
             ids[own] = span_hashes(part[at[a] : at[b]], starts[own] - at[a], ends[own] - at[a], powers)
         row = np.searchsorted(at, starts, side="right") - 1
         ids = mix(ids + seeds[first + row] * _STEP)
-        piece = np.cumsum(ENDS_PIECE[part], dtype=np.int64)[starts]
+        piece = np.cumsum(ENDS_PIECE[part], dtype=np.int32)[starts]
         yield part, starts, ends, ids, first + row, piece
 
 
@@ -102,7 +105,7 @@ def _runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _suffix_sender(counted: np.ndarray, frequent: np.ndarray, groups: int):
+def _suffix_sender(counted: np.ndarray, frequent: np.ndarray, numbered: np.ndarray, groups: int):
     """Sends the suffixes of words in the set ``counted`` to their groups, equal ones of a stretch of text as one."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,13 +131,20 @@ def _suffix_sender(counted: np.ndarray, frequent: np.ndarray, groups: int):
                     on &= goes_on
                     route = np.where(on, mix(route * _STEP + words[here]), route)
                     on &= often[here]
-                yield from _packed(words, suffix, (route % np.uint64(groups)).astype(np.int64))
+                yield from _packed(words, suffix, (route % np.uint64(groups)).astype(np.int64), numbered)
 
     return send
 
 
-def _packed(words: np.ndarray, suffix: np.ndarray, group: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each group: its different words, and its suffixes as places among these with their counts."""
+def _packed(words: np.ndarray, suffix: np.ndarray, group: np.ndarray, numbered: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row for each group: its suffixes with their counts, and those of its words that aren't ``numbered``.
+
+    A suffix is four numbers: 0 for no word, then the numbered words, then the row's own.
+    """
+    place = np.searchsorted(numbered, words)
+    place[place == len(numbered)] = 0
+    same = numbered[place] == words if len(numbered) else np.zeros(len(words), dtype=bool)
+    numbers = np.concatenate([[0], np.where(same, place + 1, -1)])
     high = suffix[0].astype(np.uint64) << np.uint64(32) | suffix[1]
     low = suffix[2].astype(np.uint64) << np.uint64(32) | suffix[3]
     order = np.lexsort((low, high, group))
@@ -144,13 +154,18 @@ def _packed(words: np.ndarray, suffix: np.ndarray, group: np.ndarray) -> Iterato
     firsts = _runs(group)
     for a, b in zip(firsts, np.append(firsts[1:], len(group)), strict=True):
         used, codes = np.unique(suffix[:, a:b], return_inverse=True)
-        used = used[used > 0]
-        codes = codes.reshape(DEPTH, b - a) + (1 if suffix[:, a:b].min() > 0 else 0)
-        small = codes.astype(np.uint16 if len(used) < 1 << 16 else np.uint32)
-        yield batch(_SENT, [group[a]], [words[used - 1].tobytes()], [small.tobytes()], [counts[a:b].tobytes()])
+        number = numbers[used]
+        own = number < 0
+        number[own] = len(numbered) + 1 + np.arange(own.sum())
+        codes = number.astype(_kind(len(numbered) + own.sum()))[codes]
+        yield batch(_SENT, [group[a]], [words[used[own] - 1].tobytes()], [codes.tobytes()], [counts[a:b].tobytes()])
+
+
+def _kind(largest: int) -> type:
+    return np.uint16 if largest < 1 << 16 else np.uint32
 
 
-def _group_reader(frequent: np.ndarray, least: int):
+def _group_reader(frequent: np.ndarray, numbered: np.ndarray, least: int):
     """Counts the phrases of each group, from rows that are sorted by group."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,25 +173,26 @@ def _group_reader(frequent: np.ndarray, least: int):
         for rows in batches:
             for number, *part in zip(*(rows[name].to_pylist() for name in _SENT.names), strict=True):
                 if number != group and parts:
-                    yield _phrases(parts, frequent, least)
+                    yield _phrases(parts, frequent, numbered, least)
                     parts = []
                 group = number
                 parts.append(part)
         if parts:
-            yield _phrases(parts, frequent, least)
+            yield _phrases(parts, frequent, numbered, least)
 
     return read
 
 
-def _phrases(parts: list, frequent: np.ndarray, least: int) -> pa.RecordBatch:
+def _phrases(parts: list, frequent: np.ndarray, numbered: np.ndarray, least: int) -> pa.RecordBatch:
     """Phrases of two words or more and their counts, from a group's sorted suffixes."""
     dictionaries = [np.frombuffer(part[0], dtype=np.uint64) for part in parts]
-    words, places = np.unique(np.concatenate(dictionaries), return_inverse=True)
-    codes, at = [], 0
+    words, places = np.unique(np.concatenate([numbered, *dictionaries]), return_inverse=True)
+    places = places.astype(np.uint64) + np.uint64(1)
+    shared, codes, at = np.concatenate([np.zeros(1, np.uint64), places[: len(numbered)]]), [], len(numbered)
     for (_, packed, counts), own in zip(parts, dictionaries, strict=True):
-        kind = np.uint16 if len(own) < 1 << 16 else np.uint32
-        number = np.concatenate([[0], places[at : at + len(own)] + 1]).astype(np.uint64)
-        codes.append(number[np.frombuffer(packed, dtype=kind).reshape(DEPTH, len(counts) // 4)])
+        number = np.concatenate([shared, places[at : at + len(own)]])
+        packed = np.frombuffer(packed, dtype=_kind(len(numbered) + len(own)))
+        codes.append(number[packed.reshape(DEPTH, len(counts) // 4)])
         at += len(own)
     counts = np.concatenate([np.frombuffer(part[2], dtype=np.uint32) for part in parts]).astype(np.int64)
     suffix = np.concatenate(codes, axis=1)
@@ -201,13 +217,16 @@ def _phrases(parts: list, frequent: np.ndarray, least: int) -> pa.RecordBatch:
 
 def phrase_counts(texts: DataFrame, words: DataFrame, least: int, budget: int = BUDGET) -> DataFrame:
     """``words, n``: phrases of 2 to 4 words, as arrays of word ids, that occur ``least`` times or more."""
-    counted = _word_set(words.where(F.col("n") >= least))
+    often = words.where(F.col("n") >= least)
+    counted = _word_set(often)
+    first = often.orderBy(F.desc("n"), "word_id").limit(NUMBERED).select("word_id").collect()
+    numbered = np.sort(np.array([row[0] for row in first], dtype=np.int64).view(np.uint64))
     frequent = _word_set(words.where(F.col("n") > budget // 4))
     total = words.agg(F.sum("n")).head()[0] or 0
     groups = 1 + 2 * total // budget
-    sent = texts.mapInArrow(_suffix_sender(counted, frequent, groups), "group long, words binary, codes binary, counts binary")
+    sent = texts.mapInArrow(_suffix_sender(counted, frequent, numbered, groups), "group long, words binary, codes binary, counts binary")
     gathered = sent.repartition(groups, "group").sortWithinPartitions("group")
-    phrases = gathered.mapInArrow(_group_reader(frequent, least), "words array<long>, n long")
+    phrases = gathered.mapInArrow(_group_reader(frequent, numbered, least), "words array<long>, n long")
     return phrases.groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from pitwall.llm import collocations as module
 from pitwall.llm.collocations import collocations
 
 
@@ -45,8 +46,9 @@ def documents():
     return texts + [("en", None), ("en", ""), (None, " \t.,"), ("fr", "word"), *[("de", "One and the same text. One and the same text")] * 9]
 
 
-@pytest.mark.parametrize("budget", [40, 1 << 21])
-def test_phrases_of_every_language(spark, documents, budget):
+@pytest.mark.parametrize(("budget", "numbered"), [(40, 3), (module.BUDGET, module.NUMBERED)])
+def test_phrases_of_every_language(spark, documents, monkeypatch, budget, numbered):
+    monkeypatch.setattr(module, "NUMBERED", numbered)
     rows = [(lang, text, "x", 1) for lang, text in documents]
     docs = spark.createDataFrame(rows, "lang string, text string, word string, n int").repartition(3)
     for least, top in ((3, 10_000), (5, 7)):
