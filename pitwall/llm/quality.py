@@ -14,11 +14,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from pitwall.llm.tables import batch, read_table
 from pitwall.llm.text import BYTE_VALUES, WHITESPACE, Powers, chunks, mix, text_bytes
@@ -34,6 +33,9 @@ REPEATED = 0
 #: Rows of the word table that travel together.
 SLOT = 256
 
+#: Bytes of text whose word vectors are held at a time; they take some 50 bytes for each.
+POOLED_BYTES = 1 << 17
+
 SAMPLE = 20_000
 HIDDEN = 32
 ROUNDS = 40
@@ -136,7 +138,7 @@ def pooled(texts: pa.Array, vectors: np.ndarray, powers: Powers) -> np.ndarray:
     """The average vector of each text's words, and the logarithm of their number; zeros for an empty text."""
     data, offsets = text_bytes(texts)
     out = np.zeros((len(offsets) - 1, vectors.shape[1] + 1), dtype=np.float32)
-    for first, last in chunks(offsets):
+    for first, last in chunks(offsets, POOLED_BYTES):
         at = offsets[first : last + 1]
         words, bounds = word_numbers(data[at[0] : at[-1]], at - at[0], powers)
         held = np.diff(bounds)
@@ -238,9 +240,9 @@ def quality_score(network: Network, text: Column) -> Column:
     """The probability from 0 to 1 that a text is of good quality; NULL counts as empty."""
     powers = Powers()
 
-    @pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(network.scores(pa.array(texts, type=pa.string(), from_pandas=True), powers), dtype="float64")
+    @arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(network.scores(texts, powers), type=pa.float64())
 
     return score(text)
 
