@@ -2,6 +2,7 @@
 
     python -m pitwall list
     python -m pitwall refresh RAW CURATED_ROOT PRESENTATION_ROOT [--curated-db NAME] [--presentation-db NAME]
+    python -m pitwall dashboards PRESENTATION_ROOT OUT
     python -m pitwall run JOB RAW OUT [--param name=value ...]
 
 ``run`` writes the job's result as Parquet to OUT (replacing it). Jobs are the
@@ -19,7 +20,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 import pitwall.plans
-from pitwall.plans.pipeline import full_refresh
+from pitwall.plans.dashboards import dashboards, stored_marts
+from pitwall.plans.pipeline import full_refresh, refresh_from_csv
 from pitwall.sources import Layer
 
 
@@ -50,6 +52,9 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="of the raw tables")
     refresh.add_argument("--curated-db", default="curated")
     refresh.add_argument("--presentation-db", default="presentation")
+    board = sub.add_parser("dashboards", help="compute all dashboards from the stored marts and write them as Parquet")
+    board.add_argument("presentation_root")
+    board.add_argument("out")
     run = sub.add_parser("run", help="run one job and write its result as Parquet")
     run.add_argument("job")
     run.add_argument("raw")
@@ -63,14 +68,11 @@ def main(argv: list[str] | None = None) -> None:
         return
     spark = SparkSession.builder.appName(f"pitwall-{args.command}").getOrCreate()
     if args.command == "refresh":
-        counts = full_refresh(
-            spark,
-            args.raw,
-            Layer(args.curated_db, args.curated_root),
-            Layer(args.presentation_db, args.presentation_root),
-            fmt=args.format,
-        )
-        counts.show(truncate=False)
+        refresh = refresh_from_csv if args.format == "csv" else full_refresh
+        curated, presentation = Layer(args.curated_db, args.curated_root), Layer(args.presentation_db, args.presentation_root)
+        refresh(spark, args.raw, curated, presentation).show(truncate=False)
+    elif args.command == "dashboards":
+        dashboards(*stored_marts(spark, args.presentation_root)).write.mode("overwrite").parquet(args.out)
     else:
         result = jobs()[args.job](spark, args.raw, **dict(args.param))
         result.write.mode("overwrite").parquet(args.out)

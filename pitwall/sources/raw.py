@@ -11,12 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pitwall.sources.quoted_csv import read_quoted_csv
 from pitwall.sources.schemas import RAW_SCHEMAS
 
+#: Name of the CSV form in which no value is lost; its files end in ``.csv`` too.
+QUOTED_CSV = "quoted_csv"
+
 
 def raw_path(root: str, table: str, fmt: str = "parquet") -> str:
     """Location of one raw table under the raw root."""
-    return f"{root.rstrip('/')}/{table}.{fmt}"
+    return f"{root.rstrip('/')}/{table}.{'csv' if fmt == QUOTED_CSV else fmt}"
 
 
 def read_csv_typed(spark: SparkSession, uri: str, schema: StructType, **options: object) -> DataFrame:
@@ -40,6 +44,8 @@ def read_raw(
     """Read one raw table (``circuits``, ``results``, ...) with its declared schema."""
     schema = schema or RAW_SCHEMAS[table]
     path = raw_path(root, table, fmt)
+    if fmt == QUOTED_CSV:
+        return read_quoted_csv(spark, path, schema)
     if fmt == "csv":
         return read_csv_typed(spark, path, schema, **options)
     return spark.read.schema(schema).options(**options).format(fmt).load(path)
