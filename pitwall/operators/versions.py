@@ -28,6 +28,12 @@ def latest_versions(df: DataFrame, keys: Sequence[str], version: str = "file_dat
     )
 
 
+def first_versions(df: DataFrame, keys: Sequence[str], version: str = "file_date") -> DataFrame:
+    """One row per key: the row with the smallest ``version``, as first delivered."""
+    order = Window.partitionBy(*keys).orderBy(F.col(version).asc_nulls_last())
+    return df.withColumn("_version_rank", F.row_number().over(order)).where("_version_rank = 1").drop("_version_rank")
+
+
 def latest_delivery_per_group(
     df: DataFrame, group: Sequence[str], row_key: Sequence[str], version: str = "file_date"
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import duration_ms, lower_median
+from pitwall.operators import grouped_lower_medians
 from pitwall.plans.common import (
     CURRENT_RESULTS_SQL,
     current_results,
@@ -18,6 +19,7 @@ from pitwall.plans.common import (
     distinct_pit_stops,
     race_calendar,
 )
+from pitwall.plans.laps import laps_by_race
 from pitwall.sources import read_raw
 
 
@@ -132,6 +134,35 @@ def pit_stop_position_changes(stops: DataFrame, laps: DataFrame) -> DataFrame:
     )
 
 
+def pit_time_loss(stops: DataFrame, laps: DataFrame, races: DataFrame) -> DataFrame:
+    """Per circuit: stops that can be timed, and the lower median of the race time that they cost.
+
+    A stop costs the car's time on its lap and the next one, less two of the car's median laps. It is left out if
+    one of both laps has no time, or if the car has another stop on either or on the lap before.
+    """
+    car = ["raceId", "driverId"]
+    near = Window.partitionBy(*car).orderBy("lap").rangeBetween(-1, 1)
+    single = stops.select(*car, "lap").withColumn("near", F.count(F.lit(1)).over(near)).where("near = 1").drop("near")
+    after = Window.partitionBy(*car).orderBy("lap")
+    timed = laps.select(*car, "lap", F.col("milliseconds").cast("long").alias("ms"))
+    both = timed.withColumn("both", F.when(F.lead("lap").over(after) == F.col("lap") + 1, F.col("ms") + F.lead("ms").over(after)))
+    usual = timed.groupBy(*car).agg(lower_median("ms").cast("long").alias("usual"))
+    losses = (
+        both.join(single, [*car, "lap"])
+        .join(usual, car)
+        .join(races.select("raceId", "circuitId"), "raceId")
+        .select(F.col("circuitId").alias("circuit_id"), (F.col("both") - 2 * F.col("usual")).alias("loss"))
+    )
+    medians = grouped_lower_medians(losses, ["circuit_id"], "loss")
+    return medians.select("circuit_id", F.col("n").alias("stops"), F.col("median").alias("median_loss_ms"))
+
+
+def run_pit_time_loss(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Race time that a pit stop costs at each circuit."""
+    laps = laps_by_race(read_raw(spark, raw_root, "lap_times"))
+    return pit_time_loss(distinct_pit_stops(spark, raw_root), laps, race_calendar(spark, raw_root))
+
+
 def run_pit_stop_position_changes(spark: SparkSession, raw_root: str) -> DataFrame:
     """Places lost or gained across every pit stop."""
     return pit_stop_position_changes(distinct_pit_stops(spark, raw_root), distinct_lap_times(spark, raw_root))
@@ -224,3 +255,18 @@ WITH p AS (
 SELECT raceId AS race_id, driverId AS driver_id, stop, duration, milliseconds, parsed_ms
 FROM p WHERE parsed_ms IS NULL OR parsed_ms IS DISTINCT FROM milliseconds
 """
+
+PIT_TIME_LOSS_SQL = """
+WITH l AS (SELECT DISTINCT raceId, driverId, lap, milliseconds AS ms FROM lap_times),
+s AS (SELECT DISTINCT raceId, driverId, stop, lap FROM pit_stops),
+m AS (SELECT raceId, driverId, quantile_disc(ms, 0.5) AS usual FROM l GROUP BY raceId, driverId),
+x AS (
+  SELECT ra.circuitId AS circuit_id, CAST(a.ms AS BIGINT) + b.ms - 2 * m.usual AS loss
+  FROM s JOIN l a ON a.raceId = s.raceId AND a.driverId = s.driverId AND a.lap = s.lap
+  JOIN l b ON b.raceId = s.raceId AND b.driverId = s.driverId AND b.lap = s.lap + 1
+  JOIN m ON m.raceId = s.raceId AND m.driverId = s.driverId JOIN races ra ON ra.raceId = s.raceId
+  WHERE (SELECT count(*) FROM s o WHERE o.raceId = s.raceId AND o.driverId = s.driverId AND o.lap BETWEEN s.lap - 1 AND s.lap + 1) = 1
+)
+SELECT circuit_id, count(loss) AS stops, CAST(quantile_disc(loss, 0.5) AS BIGINT) AS median_loss_ms
+FROM x WHERE loss IS NOT NULL AND circuit_id IS NOT NULL GROUP BY circuit_id
+"""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from pitwall.functions import CLOCK_TIME, NULL_MARKER, lap_time_ms
-from pitwall.plans.common import CURRENT_RESULTS_SQL, current_results
+from pitwall.plans.common import CURRENT_RESULTS_SQL, current_results, distinct_lap_times
 from pitwall.plans.ingest import LAP_TIMES, RESULTS, TableSpec
 from pitwall.sources import (
     FACT_TABLES,
@@ -353,6 +353,39 @@ def _raw(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
     return {name: read_raw(spark, raw_root, name) for name in RAW_SCHEMAS}
 
 
+def results_lap_reconciliation(current: DataFrame, laps: DataFrame) -> DataFrame:
+    """Official results against lap timing: laps, race time and fastest lap of every car in a race with lap times.
+
+    One row per result; results that share race and driver each get the same laps. ``time_diff_ms`` is NULL unless
+    both sources have all laps and times, and ``fastest_diff_ms`` unless both have a fastest lap.
+    """
+    ms = F.col("milliseconds").cast("long")
+    cars = laps.groupBy("raceId", "driverId").agg(
+        F.count(F.lit(1)).alias("timed_laps"), F.count(ms).alias("with_time"), F.sum(ms).alias("total"), F.min(ms).alias("fastest")
+    )
+    timed_races = laps.select("raceId").distinct()
+    whole = (F.col("timed_laps") == F.col("laps")) & (F.col("with_time") == F.col("timed_laps"))
+    return (
+        current.select("resultId", "raceId", "driverId", "laps", "milliseconds", "fastestLapTime")
+        .join(timed_races, "raceId", "left_semi")
+        .join(cars, ["raceId", "driverId"], "left")
+        .select(
+            F.col("resultId").alias("result_id"),
+            F.col("raceId").alias("race_id"),
+            F.col("driverId").alias("driver_id"),
+            F.col("laps").alias("official_laps"),
+            F.coalesce("timed_laps", F.lit(0)).alias("timed_laps"),
+            F.when(whole, F.col("total") - ms).alias("time_diff_ms"),
+            (F.col("fastest") - lap_time_ms("fastestLapTime")).alias("fastest_diff_ms"),
+        )
+    )
+
+
+def run_results_lap_reconciliation(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Where the official results and the lap times disagree, car by car."""
+    return results_lap_reconciliation(current_results(spark, raw_root), distinct_lap_times(spark, raw_root))
+
+
 def run_duplicate_rows_report(spark: SparkSession, raw_root: str) -> DataFrame:
     """Exact repeats in each raw table."""
     return duplicate_rows_report(_raw(spark, raw_root))
@@ -556,3 +589,15 @@ SELECT raceId AS race_id, year AS race_year, date,
        CAST(date - lag(date) OVER (PARTITION BY year ORDER BY date, raceId) AS INTEGER) AS gap_days
 FROM races
 """
+
+RESULTS_LAP_RECONCILIATION_SQL = f"""
+WITH l AS (SELECT DISTINCT raceId, driverId, lap, milliseconds AS ms FROM lap_times),
+c AS (SELECT raceId, driverId, count(*) AS n, count(ms) AS timed, sum(ms) AS total, min(ms) AS fastest FROM l GROUP BY raceId, driverId)
+SELECT r.resultId AS result_id, r.raceId AS race_id, r.driverId AS driver_id, r.laps AS official_laps, coalesce(c.n, 0) AS timed_laps,
+       CASE WHEN c.n = r.laps AND c.timed = c.n THEN CAST(c.total AS BIGINT) - r.milliseconds END AS time_diff_ms,
+       c.fastest - CASE WHEN regexp_full_match(fastestLapTime, '[0-9]+:[0-5][0-9]\\.[0-9]{{3}}')
+         THEN CAST(split_part(fastestLapTime, ':', 1) AS BIGINT) * 60000
+              + CAST(replace(split_part(fastestLapTime, ':', 2), '.', '') AS BIGINT) END AS fastest_diff_ms
+FROM ({CURRENT_RESULTS_SQL}) r LEFT JOIN c ON r.raceId = c.raceId AND r.driverId = c.driverId
+WHERE r.raceId IN (SELECT raceId FROM l)
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import count_where
-from pitwall.operators import rank_by
+from pitwall.operators import first_versions, rank_by
 from pitwall.plans.common import (
     CURRENT_RESULTS_SQL,
     KNOWN_RESULTS_SQL,
@@ -20,6 +20,7 @@ from pitwall.plans.common import (
     race_calendar,
     results_in_known_races,
 )
+from pitwall.sources import read_raw
 
 
 def _win() -> Column:
@@ -245,6 +246,30 @@ def pole_to_win(known: DataFrame) -> DataFrame:
     )
 
 
+def standings_restatement(first: DataFrame, current: DataFrame) -> DataFrame:
+    """Season and driver rows whose points, wins or rank differ between two versions of the results.
+
+    Both are results with their season. The values of a side that lacks the driver are NULL.
+    """
+    measures = ("points", "wins", "rank")
+
+    def side(known: DataFrame, name: str) -> DataFrame:
+        table = standings_by_id(known, "driverId", "driver_id").withColumnRenamed("total_points", "points")
+        return table.select("race_year", "driver_id", *(F.col(m).alias(f"{name}_{m}") for m in measures))
+
+    both = side(first, "first").join(side(current, "current"), ["race_year", "driver_id"], "full_outer")
+    same = [F.col(f"first_{m}").eqNullSafe(F.col(f"current_{m}")) for m in measures]
+    return both.where(~(same[0] & same[1] & same[2]))
+
+
+def run_standings_restatement(spark: SparkSession, raw_root: str) -> DataFrame:
+    """How corrections changed each season's driver standings since the results were first delivered."""
+    first = first_versions(read_raw(spark, raw_root, "results"), ["resultId"])
+    return standings_restatement(
+        first.join(race_calendar(spark, raw_root), "raceId"), results_in_known_races(spark, raw_root)
+    )
+
+
 def run_points_progression(spark: SparkSession, raw_root: str) -> DataFrame:
     """Running championship points race by race."""
     return points_progression(results_in_known_races(spark, raw_root))
@@ -407,3 +432,23 @@ SELECT race_year, count(*) FILTER (WHERE grid = 1) AS poles,
             THEN count(*) FILTER (WHERE grid = 1 AND position = 1) / count(*) FILTER (WHERE grid = 1) END AS rate
 FROM ({KNOWN_RESULTS_SQL}) GROUP BY race_year
 """
+
+
+def _restated_side_sql(order: str) -> str:
+    return f"""
+SELECT ra.year AS race_year, r.driverId AS driver_id, CAST(sum(points) AS DOUBLE) AS points,
+       count(*) FILTER (WHERE position = 1) AS wins,
+       CAST(rank() OVER (PARTITION BY ra.year ORDER BY sum(points) DESC, count(*) FILTER (WHERE position = 1) DESC) AS INTEGER) AS rank
+FROM (SELECT * FROM results QUALIFY row_number() OVER (PARTITION BY resultId ORDER BY file_date {order}) = 1) r
+JOIN races ra ON r.raceId = ra.raceId GROUP BY ra.year, r.driverId
+"""
+
+
+STANDINGS_RESTATEMENT_SQL = f"""
+SELECT coalesce(f.race_year, c.race_year) AS race_year, coalesce(f.driver_id, c.driver_id) AS driver_id,
+       f.points AS first_points, f.wins AS first_wins, f.rank AS first_rank,
+       c.points AS current_points, c.wins AS current_wins, c.rank AS current_rank
+FROM ({_restated_side_sql("ASC")}) f
+FULL JOIN ({_restated_side_sql("DESC")}) c ON f.race_year = c.race_year AND f.driver_id = c.driver_id
+WHERE (f.points, f.wins, f.rank) IS DISTINCT FROM (c.points, c.wins, c.rank)
+"""

@@ -12,11 +12,13 @@ from oracle import assert_same_rows, duck
 from pitwall.plans import (
     careers,
     dominance,
+    features,
     incremental,
     laps,
     marts,
     network,
     operations,
+    overtakes,
     pits,
     quality,
     qualifying,
@@ -25,6 +27,11 @@ from pitwall.plans import (
 )
 
 CASES = {
+    "overtakes_per_race": (overtakes.run_overtakes_per_race, overtakes.OVERTAKES_PER_RACE_SQL),
+    "prerace_features": (features.run_prerace_features, features.PRERACE_FEATURES_SQL),
+    "pit_time_loss": (pits.run_pit_time_loss, pits.PIT_TIME_LOSS_SQL),
+    "standings_restatement": (seasons.run_standings_restatement, seasons.STANDINGS_RESTATEMENT_SQL),
+    "results_lap_reconciliation": (quality.run_results_lap_reconciliation, quality.RESULTS_LAP_RECONCILIATION_SQL),
     "calculated_race_results": (marts.calculated_race_results_from_raw, marts.CALCULATED_RACE_RESULTS_SQL),
     "race_results": (marts.race_results_from_raw, marts.RACE_RESULTS_SQL),
     "calculated_results_newest_first": (
