@@ -280,12 +280,13 @@ def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     ``spans``, the removed runs as ``[start, end)`` byte offsets; ``kept``, the other bytes. A byte goes when
     it lies in a string of ``length`` bytes that also starts earlier: in a text with a smaller ``doc_id``, or
     before in the same text. Matches never cross texts and may overlap; they are judged on the whole input.
-    A NULL text is empty. NULL ids come first. Texts that share an id are compared in an order of their own;
+    A NULL text is empty. Texts without an id come first, ordered by their hashes, so they are apart from each other;
+    ids must be -2^62 or more. Texts that share an id are compared in an order of their own;
     a row repeated as a whole counts as one text, in every copy.
     """
     rows = documents.select(
         F.struct(*(documents[c] for c in documents.columns)).alias("row"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
+        F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64("text"), 2) + NO_ID).alias("doc"),
         (F.shiftrightunsigned(F.xxhash64("text"), 45).bitwiseAND((1 << 19) - 1) * (1 << TAG_SHIFT)).alias("tag"),
     )
     texts = rows.select("doc", "tag", F.col("row.text").alias("text"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
@@ -138,3 +139,17 @@ def test_empty_tables(nothing):
     assert similar_groups(nothing, 3, 90).count() == 0
     assert without_repeats(nothing).count() == 0
     assert without_repeated_units(nothing).count() == 0
+
+
+def test_many_texts_without_an_id_are_kept_apart(spark):
+    random.seed(8)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    passage = "".join(random.choices(letters, k=150))
+    own = ["".join(random.choices(letters, k=40)) for _ in range(4000)]
+    rows = [(None, f"{o[:20]}{passage}{o[20:]}") for o in own]
+    cuts = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).select("row.text", "cut.*").collect()
+    whole = [r for r in cuts if not r["spans"]]
+    assert len(cuts) == len(rows) and len(whole) == 1
+    for r in cuts:
+        assert bytes(r["kept"]).decode() == r["text"] or 150 <= r["n_bytes"] - len(r["kept"]) < 165
+        assert r["text"][:12].encode() == bytes(r["kept"])[:12]
