@@ -36,7 +36,7 @@ def _pieces(folder: str, size: int, end: int):
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(folder)
+        encode = tokenizer(folder, named=True)
         for rows in batches:
             out = []
             for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"], strict=True):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import textwrap
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -52,6 +53,19 @@ def test_packing_keeps_every_token(corpus, texts, nothing):
     assert packed(nothing, tokenizer_folder()).count() == 0
 
 
+def test_pieces_hold_the_ids_of_the_vocabulary(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    reference = tokenizers.Tokenizer.from_file(os.path.join(tokenizer_folder(), "byte_bpe_50k.json"))
+    texts = {1: "a <|endoftext|> b", 2: "<|endoftext|>", 3: "word " * 70, 4: None, 5: "", 6: "<|endoftext|><|endof text|>  x", 7: "é漢 \n\t" * 30}
+    rows = packed(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), tokenizer_folder(), size=16).collect()
+    expected = set()
+    for doc_id, text in texts.items():
+        ids = np.array([*reference.encode(text or "", add_special_tokens=False).ids, 0], dtype="<u4")
+        cuts = sorted({0, *range(len(ids), 0, -16)})
+        expected |= {(doc_id, n, a, b - a, zlib.crc32(ids[a:b].tobytes())) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))}
+    assert {(r["doc_id"], r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in rows} == expected
+
+
 def test_quality_is_learnt_and_odd_texts_get_a_score(spark, nothing):
     random = np.random.default_rng(2)
     good = [" ".join(random.choice(["the", "sun", "rose", "and", "we", "saw", "hills"], 30)) for _ in range(300)]
