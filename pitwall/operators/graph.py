@@ -24,36 +24,34 @@ def _persist(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(
-    membership: DataFrame, node: str, group: Sequence[str], max_iterations: int = 1000
-) -> DataFrame:
+def connected_components(membership: DataFrame, node: str, group: Sequence[str]) -> DataFrame:
     """``(node, component)``: the smallest node id of each connected component.
 
-    Two nodes are connected when they share a group. Min-label propagation:
-    each group takes the smallest label among its members, each node the
-    smallest label among its groups, until no label changes. Labels that
-    still change after ``max_iterations`` are an error, never a result.
+    Two nodes are connected when they share a group. Each node points to a smaller node of its component,
+    at first to itself. In every round it may move to the smallest node that its groups point to, takes the
+    node it pointed to along, and also skips to where that one points. So distances halve, and a chain of n
+    links takes about log n rounds. Pointers only ever move to smaller nodes, so the rounds end by themselves.
     """
     ensure_checkpoint_dir(membership.sparkSession)
     group = list(group)
     edges = _persist(membership.select(node, *group).distinct())
     labels = _persist(edges.select(node).distinct().withColumn("component", F.col(node)))
-    for _ in range(max_iterations):
-        group_label = edges.join(labels, node).groupBy(*group).agg(F.min("component").alias("_g"))
-        update = (
-            edges.join(group_label, group)
-            .groupBy(node)
-            .agg(F.min("_g").alias("component"))
-            .join(labels.withColumnRenamed("component", "_old"), node)
-            .withColumn("_changed", F.col("component") != F.col("_old"))
+    while True:
+        smallest = edges.join(labels, node).groupBy(*group).agg(F.min("component").alias("_to"))
+        near = edges.join(smallest, group).groupBy(node).agg(F.min("_to").alias("_to")).join(labels, node)
+        beyond = labels.select(F.col(node).alias("component"), F.col("component").alias("_to"))
+        nothing = F.lit(None).cast(labels.schema["component"].dataType)
+        moves = (
+            near.select(node, "_to", F.col("component").alias("_old"))
+            .unionByName(near.select(F.col("component").alias(node), "_to", nothing.alias("_old")))
+            .unionByName(labels.join(beyond, "component").select(node, "_to", nothing.alias("_old")))
         )
         # The comparison is part of the checkpointed step, so the convergence test only scans it.
-        update = _persist(update)
-        changed = update.where("_changed").count()
-        labels = update.select(node, "component")
-        if changed == 0:
+        moved = moves.groupBy(node).agg(F.min("_to").alias("component"), F.min("_old").alias("_old"))
+        moved = _persist(moved.select(node, "component", (F.col("component") != F.col("_old")).alias("_changed")))
+        labels = moved.select(node, "component")
+        if moved.where("_changed").isEmpty():
             return labels
-    raise RuntimeError(f"labels still changed after {max_iterations} iterations; allow more")
 
 
 def bfs_hops(membership: DataFrame, node: str, group: Sequence[str], source, max_hops: int = 1000) -> DataFrame:

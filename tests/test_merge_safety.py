@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -84,8 +85,13 @@ def test_undated_rows_stay_in_a_batch(spark):
 
 def test_graph_jobs_never_return_unfinished_results(spark):
     chain = spark.createDataFrame([(i, i + d) for i in range(6) for d in (0, 1)], "node long, link long")
-    with pytest.raises(RuntimeError):
-        connected_components(chain, "node", ["link"], max_iterations=2)
     with pytest.raises(RuntimeError):
         bfs_hops(chain, "node", ["link"], 0, max_hops=2)
-    assert {r["component"] for r in connected_components(chain, "node", ["link"]).collect()} == {0}
+
+
+def test_long_chains_are_one_component(spark):
+    names = random.Random(4).sample(range(10_000), 5000)
+    rows = [(name, i + d) for i, name in enumerate(names) if i != 3000 for d in (0, 1)]
+    found = connected_components(spark.createDataFrame(rows, "node long, link long"), "node", ["link"]).collect()
+    expected = {name: min(part) for part in (names[:3000], names[3001:]) for name in part}
+    assert {r["node"]: r["component"] for r in found} == expected
