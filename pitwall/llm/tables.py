@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from pitwall.sources import fresh_folder
 
@@ -59,9 +58,9 @@ def maybe_among(ids: DataFrame, column: str):
     """
     mask = bit_set(ids.select(_bit(F.col(column)).alias("bit")), "bit", FILTER_BITS)
 
-    @pandas_udf("boolean")
-    def present(places: pd.Series) -> pd.Series:
-        return pd.Series(is_set(mask, places.to_numpy()))
+    @arrow_udf("boolean")
+    def present(places: pa.Array) -> pa.Array:
+        return pa.array(is_set(mask, places.to_numpy(zero_copy_only=False)))
 
     return lambda c: present(_bit(c))
 
