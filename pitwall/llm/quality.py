@@ -213,20 +213,23 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Netw
     """A network for ``documents`` (``doc_id, text``) from ``labels`` (``doc_id, quality`` 0 or 1).
 
     Word vectors come from all texts; the network from at most ``sample`` labelled documents, chosen by a
-    hash of their ids. Without any usable label every text scores one half.
+    hash of their ids. Of several texts under one id one is an example. Without any usable label every text
+    scores one half.
     """
     vectors = word_vectors(documents)
     chosen = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality")
-    schema = pa.schema([("features", pa.binary()), ("quality", pa.int32())])
+    examples = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(chosen), "doc_id")
+    schema = pa.schema([("doc_id", pa.int64()), ("features", pa.binary()), ("quality", pa.int32())])
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for rows in batches:
-            yield batch(schema, [x.tobytes() for x in pooled(rows["text"], vectors, powers)], rows["quality"].cast("int32"))
+            values = [x.tobytes() for x in pooled(rows["text"], vectors, powers)]
+            yield batch(schema, rows["doc_id"], values, rows["quality"].cast("int32"))
 
-    rows = examples.mapInArrow(features, "features binary, quality int").collect()
+    rows = examples.mapInArrow(features, "doc_id long, features binary, quality int")
+    rows = rows.groupBy("doc_id").agg(F.min("features").alias("features"), F.min("quality").alias("quality")).collect()
     if not rows:
         wide = vectors.shape[1] + 1
         nothing = [np.zeros((wide, 1)), np.zeros(1), np.zeros(1), np.zeros(1)]
