@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.tables import batch, read_table
+from pitwall.llm.tables import batch, read_table, tidy
 from pitwall.llm.tokens import tokenizer, tokenizer_folder
 
 #: Documents to a shard, on average.
@@ -166,7 +166,7 @@ def packed(documents: DataFrame, folder: str, size: int = 2048, end: int = 0) ->
     """
     shards = -(-documents.count() // SHARD_DOCUMENTS) or 1
     pieces = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _pieces(folder, size, end), PIECES
+        tidy(_pieces(folder, size, end)), PIECES
     )
     shard = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shards))
     schema = f"{PIECES}, sequence_id long, offset long"

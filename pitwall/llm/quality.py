@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from pitwall.llm.tables import batch, read_table
+from pitwall.llm.tables import batch, read_table, tidy
 from pitwall.llm.text import BYTE_VALUES, WHITESPACE, Powers, chunks, mix, text_bytes
 
 #: Entries of the word table, as a power of two, and dimensions of the vectors.
@@ -118,8 +118,8 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def word_vectors(texts: DataFrame) -> np.ndarray:
     """A vector for each entry of the word table, from all texts."""
-    slots = texts.select("text").mapInArrow(_contexts, "slot int, totals binary")
-    slots = slots.repartition("slot").mapInArrow(_added, "slot int, totals binary")
+    slots = texts.select("text").mapInArrow(tidy(_contexts), "slot int, totals binary")
+    slots = slots.repartition("slot").mapInArrow(tidy(_added), "slot int, totals binary")
     totals = np.zeros((WORDS // SLOT, SLOT * (DIMENSIONS + 1)))
     for row in slots.collect():
         totals[row["slot"]] = np.frombuffer(row["totals"], dtype=np.float32)
@@ -228,7 +228,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Netw
             values = [x.tobytes() for x in pooled(rows["text"], vectors, powers)]
             yield batch(schema, rows["doc_id"], values, rows["quality"].cast("int32"))
 
-    rows = examples.mapInArrow(features, "doc_id long, features binary, quality int")
+    rows = examples.mapInArrow(tidy(features), "doc_id long, features binary, quality int")
     rows = rows.groupBy("doc_id").agg(F.min("features").alias("features"), F.min("quality").alias("quality")).collect()
     if not rows:
         wide = vectors.shape[1] + 1

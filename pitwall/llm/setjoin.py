@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.tables import batch, maybe_among, read_table, stored
+from pitwall.llm.tables import batch, maybe_among, read_table, stored, tidy
 from pitwall.llm.text import Powers, mix, shingle_sets
 from pitwall.operators.graph import connected_components
 
@@ -85,7 +85,7 @@ def _rarity(signatures: DataFrame) -> np.ndarray:
     """For each counter a class from 0 (rare) to 255, eight classes to a doubling."""
     slots = signatures.where("slot IS NOT NULL").select("slot", "counts")
     counts = np.zeros((1 << COUNTER_BITS) // SLOT * SLOT, dtype=np.float64).reshape(-1, SLOT)
-    for row in slots.repartition("slot").mapInArrow(_added, "slot int, counts binary").collect():
+    for row in slots.repartition("slot").mapInArrow(tidy(_added), "slot int, counts binary").collect():
         counts[row["slot"]] = np.frombuffer(row["counts"], dtype=np.float64)
     return np.minimum(255, 8 * np.log2(1 + counts.ravel())).astype(np.uint8)
 
@@ -183,11 +183,11 @@ def similar_groups(documents: DataFrame, width: int, percent: int) -> DataFrame:
     row that names the group. Columns other than ``doc_id`` and ``text`` are not read.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("row"), "text", F.xxhash64("doc_id", "text").alias("key"))
-    signed = stored(rows.mapInArrow(_signatures(width), SIGNATURES), "shingle-sets")
+    signed = stored(rows.mapInArrow(tidy(_signatures(width)), SIGNATURES), "shingle-sets")
     signatures = signed.where("slot IS NULL").select("row", "key", "n_shingles", "set_id")
-    index = rows.mapInArrow(_prefixes(width, percent, _rarity(signed)), "token long, set_id long, n long, position long")
+    index = rows.mapInArrow(tidy(_prefixes(width, percent, _rarity(signed))), "token long, set_id long, n long, position long")
     ordered = index.repartition("token").sortWithinPartitions("token", "position", "n", "set_id")
-    lists = stored(ordered.mapInArrow(_lists, LISTS), "shingle-lists")
+    lists = stored(ordered.mapInArrow(tidy(_lists), LISTS), "shingle-lists")
 
     # One row of each set stands for it: its text is read again where the set is compared.
     first = F.min(F.struct(F.col("row").isNull(), "row", "key"))
@@ -249,7 +249,7 @@ def _compare(
     for side in ("a", "b"):
         text = texts.select(F.col("key").alias(f"key_{side}"), F.col("text").alias(f"text_{side}"))
         pairs = pairs.join(text, f"key_{side}").drop(f"key_{side}")
-    return stored(pairs.mapInArrow(_linked(width, percent), "a long, b long"), label)
+    return stored(pairs.mapInArrow(tidy(_linked(width, percent)), "a long, b long"), label)
 
 
 def run_similar_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from pitwall.llm.suffixes import repeats_predecessor, suffix_array
-from pitwall.llm.tables import batch, maybe_among, read_table, stored
+from pitwall.llm.tables import batch, maybe_among, read_table, stored, tidy
 from pitwall.llm.text import BYTE_VALUES, CHUNK_BYTES, Powers, mix, text_bytes
 
 #: Bytes of the strings whose hashes choose the anchors.
@@ -290,9 +290,9 @@ def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
         (F.shiftrightunsigned(F.xxhash64("text"), 45).bitwiseAND((1 << 19) - 1) * (1 << TAG_SHIFT)).alias("tag"),
     )
     texts = rows.select("doc", "tag", F.col("row.text").alias("text"))
-    segments = texts.mapInArrow(_segments(length), SEGMENTS)
+    segments = texts.mapInArrow(tidy(_segments(length)), SEGMENTS)
     segments = segments.repartition("anchor").sortWithinPartitions("anchor", "segment", "doc", "place")
-    marked = stored(segments.mapInArrow(_marked, MARKED), "text-segments")
+    marked = stored(segments.mapInArrow(tidy(_marked), MARKED), "text-segments")
 
     shared = marked.where(~F.col("repeated")).drop("repeated")
     large = shared.groupBy("anchor").count().where(F.col("count") > LARGE_GROUP)
@@ -304,9 +304,9 @@ def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     )
     near = texts.where(maybe_among(shared, "doc")(F.col("doc")))
     parts = near.join(asked, ["doc", "tag"]).select("doc", "text", "asked")
-    parts = parts.mapInArrow(_parts(length), "anchor long, doc long, place long, part binary")
+    parts = parts.mapInArrow(tidy(_parts(length)), "anchor long, doc long, place long, part binary")
     parts = parts.repartition("anchor").sortWithinPartitions("anchor", "doc", "place")
-    compared = parts.mapInArrow(_compared(length), REPEATS)
+    compared = parts.mapInArrow(tidy(_compared(length)), REPEATS)
 
     repeats = marked.where("repeated").select("doc", "place", "windows").unionByName(compared)
     repeats = repeats.groupBy("doc").agg(F.collect_list(F.struct("place", "windows")).alias("repeats"))
