@@ -187,11 +187,13 @@ STYLE_FEATURES = ["quali_gap_pct", "places_gained", "lap_cv", "finish_rate"]
 
 def driver_style_clusters(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """k-means clusters of standardised driver profiles; missing measures take the average driver's value."""
-    means = profiles.agg(*[F.avg(c).alias(c) for c in STYLE_FEATURES]).first().asDict()
     ensure_checkpoint_dir(profiles.sparkSession)
+    # Kept before anything is computed from them: one row per driver, behind which lie all lap times.
+    profiles = profiles.select("driverId", "starts", *STYLE_FEATURES).checkpoint(eager=True)
+    means = profiles.agg(*[F.avg(c).alias(c) for c in STYLE_FEATURES]).first().asDict()
     filled = profiles.select(
         "driverId", "starts", *[F.coalesce(F.col(c), F.lit(means[c] or 0.0)).alias(c) for c in STYLE_FEATURES]
-    ).checkpoint(eager=True)
+    )
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=STYLE_FEATURES, outputCol="_raw"),

@@ -75,3 +75,17 @@ def test_short_races_count_for_consistency(spark):
     assert found[1] == pytest.approx(((2 * cv[1] ** 2 + cv[2] ** 2) / 3) ** 0.5)
     assert found[2] == pytest.approx((cv[3] + cv[4]) / 2)
     assert found[3] is None
+
+
+def test_profiles_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        computed.add(1)
+        return value
+
+    measures = [(F.col("id") * i % 5).cast("double").alias(name) for i, name in enumerate(models.STYLE_FEATURES, 1)]
+    rows = spark.range(20).select(F.col("id").alias("driverId"), F.lit(3).alias("starts"), *measures)
+    profiles = rows.withColumn("lap_cv", F.udf(counted, "double")("lap_cv"))
+    assert models.driver_style_clusters(profiles).count() == 20
+    assert computed.value == 20
