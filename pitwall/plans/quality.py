@@ -26,7 +26,6 @@ from pitwall.sources import (
     FACT_TABLES,
     RAW_SCHEMAS,
     Layer,
-    ensure_checkpoint_dir,
     fresh_folder,
     fresh_name,
     read_raw,
@@ -226,8 +225,12 @@ def position_order_gaps(current: DataFrame) -> DataFrame:
 
 
 def _reasons(*rules: tuple[Column, str]) -> Column:
-    """The codes of the failed rules, ascending, each once."""
-    return F.array_sort(F.array_compact(F.array(*[F.when(cond, F.lit(code)) for cond, code in rules])))
+    """The codes of the failed rules, ascending, each once.
+
+    The rules are put in order here, not in every row, and rows that pass all of them build no list.
+    """
+    failed = F.array_compact(F.array(*[F.when(cond, F.lit(code)) for cond, code in sorted(rules, key=lambda r: r[1])]))
+    return F.when(reduce(Column.__or__, (cond for cond, _ in rules)), failed).otherwise(F.array().cast("array<string>"))
 
 
 def _key_flag(dim: DataFrame, key: str, flag: str) -> DataFrame:
@@ -262,8 +265,9 @@ def flag_lap_times(lap_times: DataFrame, races: DataFrame, drivers: DataFrame) -
     joined = rows.join(_key_flag(races, "raceId", "_race"), "raceId", "left").join(
         _key_flag(drivers, "driverId", "_driver"), "driverId", "left"
     )
-    time, ms = F.col("time"), F.col("milliseconds")
-    parsed = lap_time_ms(time)
+    # A column of its own, so that each text is parsed once however often the rules use it.
+    joined = joined.withColumn("_parsed", lap_time_ms("time"))
+    time, ms, parsed = F.col("time"), F.col("milliseconds"), F.col("_parsed")
     reasons = _reasons(
         (F.col("_race").isNull(), "unknown_race"),
         (F.col("_driver").isNull(), "unknown_driver"),
@@ -277,10 +281,12 @@ def flag_lap_times(lap_times: DataFrame, races: DataFrame, drivers: DataFrame) -
 def split_by_reasons(flagged: DataFrame, layer: Layer, spec: TableSpec) -> None:
     """Store passing rows as the curated table of ``spec``, and failing rows as delivered, with ``reasons``.
 
-    The rules are checked once: both tables are written from a checkpoint of the flagged rows.
+    The rules are checked once: both tables are written from a stored copy of the flagged rows. It is a Parquet
+    table, which is written faster and takes far less room than a checkpoint of rows.
     """
-    ensure_checkpoint_dir(flagged.sparkSession)
-    flagged = flagged.checkpoint()
+    spark, copy = flagged.sparkSession, fresh_folder(flagged.sparkSession, "checked")
+    flagged.write.parquet(copy)
+    flagged = spark.read.schema(flagged.schema).parquet(copy)
     failing = F.size("reasons") > 0
     layer.write(spec.reshape(flagged.where(~failing)), spec.curated)
     layer.write(flagged.where(failing), f"{spec.curated}_quarantine")

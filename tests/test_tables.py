@@ -71,3 +71,16 @@ def test_the_race_mart_can_be_built_from_results_that_passed(spark, data_dir, tm
     assert passed.count() + failed.count() == flagged.count()
     t = ingest.curated_frames(spark, root)
     assert marts.race_results(passed, t["drivers"], t["constructors"], t["races"], t["circuits"]).count() > 0
+
+
+def test_reasons_are_put_in_order_once_not_in_every_row(spark):
+    schema = "raceId long, driverId long, lap int, position int, time string, milliseconds int, file_date date"
+    rows = [(1, 1, 1, 1, "1:20.000", 80000, None), (9, 9, 0, 1, "1:20.000", 5, None), (1, 9, 2, 1, None, 5, None)]
+    races, drivers = spark.sql("SELECT 1L AS raceId"), spark.sql("SELECT 1L AS driverId")
+    flagged = quality.flag_lap_times(spark.createDataFrame(rows, schema), races, drivers)
+    assert {r.lap: r.reasons for r in flagged.collect()} == {
+        1: [],
+        0: ["bad_lap", "time_mismatch", "unknown_driver", "unknown_race"],
+        2: ["missing_time", "unknown_driver"],
+    }
+    assert "array_sort" not in flagged._jdf.queryExecution().optimizedPlan().toString()
