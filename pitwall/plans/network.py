@@ -10,7 +10,7 @@ position, which is linear in the results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators import rank_by
@@ -42,7 +42,7 @@ def teammate_distance(current: DataFrame, source: int) -> DataFrame:
 
 
 def _beat_counts(rows: DataFrame) -> DataFrame:
-    """Per result: links to cars ahead (out) and behind (in), cars of the same driver excluded."""
+    """Per result: links to cars ahead (out) and behind (in), cars of the same driver excluded, and the latter behind (own)."""
     race = Window.partitionBy("raceId").orderBy("position")
     own = Window.partitionBy("raceId", "driverId").orderBy("position")
     before, after = (Window.unboundedPreceding, -1), (1, Window.unboundedFollowing)
@@ -53,9 +53,30 @@ def _beat_counts(rows: DataFrame) -> DataFrame:
         "position",
         (count.over(race.rangeBetween(*before)) - count.over(own.rangeBetween(*before))).alias("out_links"),
         (count.over(race.rangeBetween(*after)) - count.over(own.rangeBetween(*after))).alias("in_links"),
+        count.over(own.rangeBetween(*after)).alias("own_links"),
     )
 
 
+def _beat_step(linked: DataFrame, nodes: DataFrame, scores: DataFrame, damping: float, n: int) -> DataFrame:
+    """One step of the random walk: ``driverId, score, share``, where ``share`` is what each link of a driver passes on.
+
+    With ``linked`` and ``scores`` both dealt out by driver, results are shuffled and sorted once, by race.
+    A driver's own cars behind all pass on the driver's share, so their number is enough to take them out.
+    """
+    behind = Window.partitionBy("raceId").orderBy(F.desc("position")).rangeBetween(Window.unboundedPreceding, -1)
+    passed = linked.join(scores.select("driverId", "share"), "driverId").select(
+        "driverId", "share", F.coalesce(F.sum("share").over(behind), F.lit(0.0)).alias("gain")
+    )
+    gains = passed.groupBy("driverId").agg(F.sum("gain").alias("gain"), F.max("share").alias("share"))
+    score = F.lit((1.0 - damping) / n) + F.lit(damping) * (F.col("gain") - F.col("own_links") * F.col("share"))
+    moved = gains.join(nodes, "driverId").select("driverId", "out_links", score.alias("score"))
+    return moved.select("driverId", "score", _share())
+
+
+def _share() -> Column:
+    return F.when(F.col("out_links") > 0, F.col("score") / F.col("out_links")).otherwise(0.0).alias("share")
+
+
 def beat_graph_rank(
     current: DataFrame,
     damping: float = 0.85,
@@ -68,8 +89,9 @@ def beat_graph_rank(
     Scores sum to 1; drivers without outgoing links spread their score over
     all drivers. What they spread adds the same to everyone, which only scales
     the solution, so it is left out of the steps and made up for by scaling the
-    scores to a sum of 1 at the end. Iterates until the scores move less than
-    ``tolerance`` of their total (L1).
+    scores to a sum of 1 at the end. Iterates until the scores are as close to
+    the solution as when a single step moves less than ``tolerance`` of their
+    total (L1).
     """
     spark = current.sparkSession
     ensure_checkpoint_dir(spark)
@@ -77,61 +99,38 @@ def beat_graph_rank(
         "raceId", "driverId", "position"
     )
     results = _beat_counts(rows).checkpoint(eager=True)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = (
         results.groupBy("driverId")
-        .agg(F.sum("out_links").alias("out_links"), F.sum("in_links").alias("in_links"))
+        .agg(*[F.sum(c).alias(c) for c in ("out_links", "in_links", "own_links")])
         .where((F.col("out_links") > 0) | (F.col("in_links") > 0))
-        .select("driverId", "out_links")
+        .select("driverId", "out_links", "own_links")
+        .repartition(tasks, "driverId")
+        .sortWithinPartitions("driverId")
         .checkpoint(eager=True)
     )
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "driver_id bigint, score double, rank int")
     linked = results.join(nodes.select("driverId"), "driverId", "left_semi").select("raceId", "driverId", "position")
-    linked = linked.repartition("raceId").cache()
-    race_after = Window.partitionBy("raceId").orderBy("position").rangeBetween(1, Window.unboundedFollowing)
-    own_after = Window.partitionBy("raceId", "driverId").orderBy("position").rangeBetween(1, Window.unboundedFollowing)
-    scores = nodes.select("driverId", "out_links", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
+    linked = linked.repartition(tasks, "driverId").sortWithinPartitions("driverId").cache()
+    linked.count()
+    scores = nodes.withColumn("score", F.lit(1.0 / n)).select("driverId", "score", _share())
     done, moved = 0, None
     while done < max_iterations:
-        # ``steps_per_job`` iterations are chained lazily and run as one job. Each
-        # iteration reads the previous state once: its score share, old score and
-        # out-degree travel with every result row through the per-race sums.
+        # ``steps_per_job`` steps are chained lazily and run as one job.
+        steps = min(steps_per_job, max_iterations - done)
         state = scores
-        for _ in range(min(steps_per_job, max_iterations - done)):
-            contrib = state.select(
-                "driverId",
-                "out_links",
-                "score",
-                F.when(F.col("out_links") > 0, F.col("score") / F.col("out_links")).otherwise(0.0).alias("x"),
-            )
-            per_driver = (
-                linked.join(contrib, "driverId")
-                .select(
-                    "driverId",
-                    "out_links",
-                    "score",
-                    (
-                        F.coalesce(F.sum("x").over(race_after), F.lit(0.0))
-                        - F.coalesce(F.sum("x").over(own_after), F.lit(0.0))
-                    ).alias("gain"),
-                )
-                .groupBy("driverId")
-                .agg(
-                    F.first("out_links").alias("out_links"),
-                    F.first("score").alias("_old"),
-                    F.sum("gain").alias("inflow"),
-                )
-            )
-            new_score = F.lit((1.0 - damping) / n) + F.lit(damping) * F.col("inflow")
-            state = per_driver.select(
-                "driverId", "out_links", new_score.alias("score"), F.abs(new_score - F.col("_old")).alias("_moved")
-            )
-            done += 1
-        scores = state.checkpoint(eager=True)
-        moved, total = scores.agg(F.sum("_moved"), F.sum("score")).first()
-        scores = scores.drop("_moved")
-        if moved is not None and moved < tolerance * total:
+        for _ in range(steps):
+            state = _beat_step(linked, nodes, state, damping, n)
+        done += steps
+        state = state.checkpoint(eager=True)
+        change = state.join(scores.select("driverId", F.col("score").alias("_old")), "driverId")
+        moved, total = change.agg(F.sum(F.abs(F.col("score") - F.col("_old"))), F.sum("score")).first()
+        scores = state
+        # Each step brings the scores closer to the solution by the damping factor at least.
+        left = damping**steps / (1 - damping**steps)
+        if moved * left < tolerance * total * damping / (1 - damping):
             break
     else:
         raise RuntimeError(f"scores still moved by {moved} after {max_iterations} iterations; allow more")

@@ -103,3 +103,14 @@ def test_beat_rank_matches_dense_pagerank(spark, current_rows):
     for d in nodes:
         assert got[d] == pytest.approx(score[index[d]], rel=1e-6, abs=1e-12)
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
+
+
+def test_a_step_of_the_beat_rank_sorts_results_once(spark):
+    # Made-up results; driver 1 has two cars in race 1.
+    rows = spark.createDataFrame([(1, 1, 1), (1, 2, 2), (1, 1, 3), (2, 2, 1), (2, 3, 2)], "raceId long, driverId long, position int")
+    nodes = spark.createDataFrame([(1, 1, 1), (2, 1, 0), (3, 1, 0)], "driverId long, out_links long, own_links long")
+    scores = nodes.selectExpr("driverId", "1D / 3 AS score", "1D / 3 AS share")
+    step = network._beat_step(rows, nodes, scores, 0.85, 3)
+    got = {r.driverId: r.score for r in step.collect()}
+    assert got == pytest.approx({1: 0.05 + 0.85 / 3, 2: 0.05 + 0.85 * 2 / 3, 3: 0.05})
+    assert step._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
