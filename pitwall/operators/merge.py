@@ -13,6 +13,7 @@ rows it touches.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -67,12 +68,12 @@ class BucketedTable:
         """Merge ``incoming`` into the stored rows, rewriting only the buckets it touches.
 
         ``reduce(rows, within)`` turns stored-plus-incoming rows into the new
-        current rows; it must be order-independent and idempotent. It runs
-        before the rows are gathered by bucket, with its own shuffle by key,
-        so copies of a row are collapsed inside each task first and a key
-        with a huge number of copies never reaches one task whole. Merged
-        buckets are then written to ``staging``, one file per bucket, so the
-        table is never read and overwritten by the same job.
+        current rows; it must be order-independent and idempotent. Its shuffle
+        by key is the only one: each of its tasks writes its share of every
+        bucket, in key order, which also keeps the files small. Merged buckets
+        are first written to ``staging``, so the table is never read and
+        overwritten by the same job, and then copied folder by folder, which
+        needs no sort.
 
         ``staging`` names this delivery: no other may use it. When a stopped
         merge is run again, a complete staged copy is put in place as it is -
@@ -80,7 +81,7 @@ class BucketedTable:
         one is written anew. A delivery with columns that the table lacks, or
         without some that it has, is refused.
 
-        Dynamic overwrite replaces only buckets that receive rows, so a rule
+        Only buckets that receive rows are replaced, so a rule
         must never empty a touched bucket; both rules below keep at least the
         incoming rows' keys (the newest version of a key, or the newest
         delivery of a group, is always among the incoming or stored rows).
@@ -97,15 +98,19 @@ class BucketedTable:
                 stored = stored.join(F.broadcast(touched), BUCKET, "left_semi").select(*columns, BUCKET)
                 combined = stored.unionByName(tagged)
             merged = reduce(combined, [BUCKET]).select(*columns, BUCKET)
-            merged.repartition(self.buckets, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        (
-            spark.read.parquet(staging)
-            .select(*columns, BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+            ordered = merged.sortWithinPartitions(BUCKET, *self.key)
+            ordered.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+        staged = spark.read.parquet(staging)
+        # At most ``buckets`` values.
+        touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+
+        def replace(bucket: int) -> None:
+            folder = f"{BUCKET}={bucket}"
+            rows = spark.read.schema(staged.drop(BUCKET).schema).parquet(f"{staging}/{folder}")
+            rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(replace, touched))
 
 
 def keep_latest(key: Sequence[str], version: str) -> Callable[..., DataFrame]:

@@ -40,18 +40,15 @@ def latest_delivery_per_group(
     """Rows of each group's newest delivery only, one per ``row_key``.
 
     A group (a race) is replaced whole by its newest delivery: rows of older
-    deliveries vanish even when the newest one no longer carries them. The
-    newest version per group is a partial-then-final aggregate (one row per
-    group), joined back null-safely (rows with a NULL group form a group of
-    their own); the de-duplication on the row key is partial-then-final as
-    well, so neither a huge group nor many copies of a row land whole in one
-    task before being reduced.
+    deliveries vanish even when the newest one no longer carries them. Rows
+    with a NULL group form a group of their own. The rows are shuffled once, by
+    group, and sorted once, by group and row key: that order serves the newest
+    version of a group as well as the copies of a row. One task takes all
+    delivered rows of a group.
     """
-    group = list(group)
-    newest = df.groupBy(*group).agg(F.max(version).alias("_newest"))
-    newest = newest.select(*[F.col(g).alias(f"_g_{g}") for g in group], "_newest")
-    same_group = [df[g].eqNullSafe(newest[f"_g_{g}"]) for g in group]
-    kept = df.join(newest, same_group).where(F.col(version) == F.col("_newest"))
+    within = [c for c in row_key if c not in group]
+    whole = Window.partitionBy(*group).orderBy(*within).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    kept = df.withColumn("_newest", F.max(version).over(whole)).where(F.col(version) == F.col("_newest"))
     return kept.select(*df.columns).dropDuplicates(list(row_key))
 
 

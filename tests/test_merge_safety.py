@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from pitwall.operators import BucketedTable, keep_latest
+from pitwall.operators import BucketedTable, keep_latest, keep_newest_delivery
 from pitwall.operators.graph import bfs_hops, connected_components
 from pitwall.plans import incremental
 
@@ -95,3 +95,11 @@ def test_long_chains_are_one_component(spark):
     found = connected_components(spark.createDataFrame(rows, "node long, link long"), "node", ["link"]).collect()
     expected = {name: min(part) for part in (names[:3000], names[3001:]) for name in part}
     assert {r["node"]: r["component"] for r in found} == expected
+
+
+def test_a_replaced_race_is_shuffled_once(spark):
+    laps = spark.createDataFrame([(1, 1, "a", DAYS[0]), (1, 2, "b", DAYS[1]), (1, 2, "b", DAYS[1])], "race long, lap int, value string, day date")
+    kept = keep_newest_delivery(["race"], ["race", "lap"], "day")(laps)
+    assert [tuple(r) for r in kept.collect()] == [(1, 2, "b", DAYS[1])]
+    plan = kept._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange") == 1
