@@ -232,7 +232,8 @@ class SeasonStandings:
         self.root = root
         self.entity = entity
         self.out_name = out_name
-        self.races = races.select("raceId", F.col("year").alias("race_year"))
+        # Joins on tables that grow are merge joins here: a broadcast would pass through the driver, time and again.
+        self.races = races.select("raceId", F.col("year").alias("race_year")).hint("merge")
         self.current = BucketedTable(f"{root}/current_results", ("resultId",), buckets)
         self.standings = f"{root}/standings"
 
@@ -253,7 +254,7 @@ class SeasonStandings:
         # A season that lost its last result gets a row without a rank, which replaces what was stored.
         every = spark.createDataFrame([(s,) for s in seasons], "race_year int")
         (
-            every.join(ranked, "race_year", "left")
+            every.join(ranked.hint("merge"), "race_year", "left")
             .repartition("race_year")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -269,10 +270,10 @@ class SeasonStandings:
             race_ids = incoming.select("raceId")
             if stored is not None:
                 # Joining on the bucket as well lets Spark read only the buckets of this delivery's result ids.
-                ids = self.current.bucket_of(incoming.select("resultId").distinct())
+                ids = self.current.bucket_of(incoming.select("resultId").distinct()).hint("merge")
                 held = stored.join(ids, [BUCKET, "resultId"], "left_semi")
                 held = held.select("resultId", F.col("raceId").alias("_race"), F.col("file_date").alias("_date"))
-                changes = incoming.join(held, "resultId", "left").where(
+                changes = incoming.join(held.hint("merge"), "resultId", "left").where(
                     F.col("_date").isNull() | (F.col("file_date") > F.col("_date"))
                 )
                 race_ids = changes.select("raceId").unionByName(changes.select(F.col("_race").alias("raceId")))
