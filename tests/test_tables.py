@@ -84,3 +84,25 @@ def test_reasons_are_put_in_order_once_not_in_every_row(spark):
         2: ["missing_time", "unknown_driver"],
     }
     assert "array_sort" not in flagged._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("managed", ["true", "false"])
+def test_a_key_folder_holds_its_rows_in_one_file_and_nothing_else(spark, tmp_path, managed):
+    conf = "spark.sql.hive.manageFilesourcePartitions"
+    before = spark.conf.get(conf)
+    spark.conf.set(conf, managed)
+    try:
+        layer = Layer(fresh_name("folders"), str(tmp_path / "with space")).create(spark)
+        layer.write(spark.range(50).withColumn("race", F.col("id")), "results", ["race"])
+        schema = "race long, points float, day date, at timestamp, who string, n int"
+        rows = [(r, 0.5 * i, dt.date(1950, 5, i + 1), dt.datetime(2024, 5, 1, i), w, None) for r in (None, -1, 7) for i, w in enumerate(["\\N", "", None])]
+        layer.write(spark.createDataFrame(rows, schema), "results", ["race"])
+        stored = layer.read(spark, "results")
+        assert stored.columns == ["points", "day", "at", "who", "n", "race"]
+        assert sorted(map(str, stored.select("race", "points", "day", "at", "who", "n").collect())) == sorted(
+            map(str, spark.createDataFrame(rows, schema).collect())
+        )
+    finally:
+        spark.conf.set(conf, before)
+    folders = {f.name: len(list(f.iterdir())) for f in (tmp_path / "with space" / "results").iterdir() if f.is_dir()}
+    assert folders == {"race=__HIVE_DEFAULT_PARTITION__": 1, "race=-1": 1, "race=7": 1}
