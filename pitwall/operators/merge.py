@@ -26,10 +26,10 @@ from pitwall.operators.versions import latest_delivery_per_group, latest_version
 BUCKET = "_bucket"
 
 
-def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
+def stored_rows(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None if there is no such path; any other fault is raised."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as fault:
         if fault.getCondition() == "PATH_NOT_FOUND":
             return None
