lap_times_incremental: merged rows are written once, straight into the table

Symptom: Merging two deliveries read seven times as many rows as the lap times have.
Evidence: Over 17.5 million lap times (0.10 GB) 124.9 million rows were read, at 2,025 CPU seconds a GB. 53 million of them came from reading the merged rows again, once to list their buckets and once to copy them into the table in 16 jobs a merge.
Fix: Before a merge only the stored rows that it may replace are set aside. It reads them from there and writes its result straight into the table. A merge that was stopped is done again from the rows set aside. A delivery without rows, which used to fail, changes nothing.
Effect: at 1 GB of input CPU 2452 -> 1503 s, shuffle 5.35 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 3.81 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 12216 -> 8439 s, shuffle 32.15 -> 32.15 GB, spill 0.00 -> 0.00 GB, read 29.54 -> 22.31 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2625 -> 2134 s, shuffle 5.35 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 3.81 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -2,9 +2,9 @@
 
 A :class:`BucketedTable` stores rows in folders by a hash bucket of a key
 (``_bucket=0 .. n-1``). Merging a batch of incoming rows reads only the
-buckets the batch touches, reduces stored and incoming rows together with an
-order-independent rule (latest version wins, or a group replaced by its
-newest delivery), stages the result, and overwrites just those buckets. The
+buckets the batch touches, sets their rows aside, reduces stored and incoming
+rows together with an order-independent rule (latest version wins, or a group
+replaced by its newest delivery), and overwrites just those buckets. The
 number of folders is fixed by the bucket count, not by the data, so the
 layout holds at any scale, and a merge rewrites work proportional to the
 rows it touches.
@@ -13,7 +13,6 @@ rows it touches.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -27,11 +26,11 @@ BUCKET = "_bucket"
 
 
 def stored_rows(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if there is no such path; any other fault is raised."""
+    """The Parquet table at ``path``, or None if there is no file; any other fault is raised."""
     try:
         return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as fault:
-        if fault.getCondition() == "PATH_NOT_FOUND":
+        if fault.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
@@ -70,47 +69,44 @@ class BucketedTable:
         ``reduce(rows, within)`` turns stored-plus-incoming rows into the new
         current rows; it must be order-independent and idempotent. Its shuffle
         by key is the only one: each of its tasks writes its share of every
-        bucket, in key order, which also keeps the files small. Merged buckets
-        are first written to ``staging``, so the table is never read and
-        overwritten by the same job, and then copied folder by folder, which
-        needs no sort.
+        bucket, in key order, which also keeps the files small.
+
+        The stored rows of those buckets are first copied to ``staging``, and
+        the merge takes them from there. So the table is never read and
+        overwritten by the same job, and the merged rows are written once,
+        straight into the table.
 
         ``staging`` names this delivery: no other may use it. When a stopped
-        merge is run again, a complete staged copy is put in place as it is -
-        the stop may have left the table half overwritten - and an incomplete
-        one is written anew. A delivery with columns that the table lacks, or
-        without some that it has, is refused.
+        merge is run again, a complete copy there is merged with the delivery
+        once more - the stop may have left the table half overwritten - and an
+        incomplete one is written anew. A delivery with columns that the table
+        lacks, or without some that it has, is refused.
 
         Only buckets that receive rows are replaced, so a rule
         must never empty a touched bucket; both rules below keep at least the
         incoming rows' keys (the newest version of a key, or the newest
         delivery of a group, is always among the incoming or stored rows).
         """
-        columns = incoming.columns
+        columns, tagged = incoming.columns, self.bucket_of(incoming)
         if not is_complete(spark, staging):
-            tagged = self.bucket_of(incoming)
-            combined, stored = tagged, stored_rows(spark, self.path)
-            if stored is not None:
-                if set(stored.columns) != {*columns, BUCKET}:
-                    raise ValueError(f"{self.path} has columns {stored.columns}, the delivery {columns}")
-                # The touched-bucket list holds at most ``buckets`` values, so broadcasting it is bounded.
-                touched = tagged.select(BUCKET).distinct()
-                stored = stored.join(F.broadcast(touched), BUCKET, "left_semi").select(*columns, BUCKET)
-                combined = stored.unionByName(tagged)
-            merged = reduce(combined, [BUCKET]).select(*columns, BUCKET)
-            ordered = merged.sortWithinPartitions(BUCKET, *self.key)
-            ordered.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        staged = spark.read.parquet(staging)
-        # At most ``buckets`` values.
-        touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
-
-        def replace(bucket: int) -> None:
-            folder = f"{BUCKET}={bucket}"
-            rows = spark.read.schema(staged.drop(BUCKET).schema).parquet(f"{staging}/{folder}")
-            rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
-
-        with ThreadPoolExecutor(max_workers=8) as pool:
-            list(pool.map(replace, touched))
+            stored = stored_rows(spark, self.path)
+            if stored is None:
+                held = tagged.limit(0)
+            elif set(stored.columns) != {*columns, BUCKET}:
+                raise ValueError(f"{self.path} has columns {stored.columns}, the delivery {columns}")
+            else:
+                # At most ``buckets`` values.
+                touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
+                held = stored.where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
+            held.write.mode("overwrite").parquet(staging)
+        merged = reduce(spark.read.parquet(staging).unionByName(tagged), [BUCKET]).select(*columns, BUCKET)
+        (
+            merged.sortWithinPartitions(BUCKET, *self.key)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
 
 
 def keep_latest(key: Sequence[str], version: str) -> Callable[..., DataFrame]:

@@ -64,6 +64,24 @@ def test_a_merge_stopped_while_it_stages_starts_again(spark, table, tmp_path):
     assert content(spark, table) == [(1, "c", DAYS[1]), (2, "b", DAYS[0])]
 
 
+def test_a_merge_sets_aside_only_the_rows_that_it_may_replace(spark, table, tmp_path):
+    stored = {r["id"]: r["_bucket"] for r in spark.read.parquet(table.path).collect()}
+    table.merge(spark, rows(spark, (1, "c", DAYS[1]), (1, "c", DAYS[1])), RULE, str(tmp_path / "second"))
+    held = [{r["id"] for r in spark.read.parquet(str(tmp_path / name)).collect()} for name in ("first", "second")]
+    assert held == [set(), {i for i, bucket in stored.items() if bucket == stored[1]}]
+    assert content(spark, table) == [(1, "c", DAYS[1]), (2, "b", DAYS[0])]
+
+
+def test_rows_without_key_and_deliveries_without_rows_can_be_merged(spark, tmp_path):
+    table = BucketedTable(str(tmp_path / "table"), ("id",), 4)
+    batches = [[], [(None, "a", DAYS[0]), (1, "b", None)], [], [(None, "c", DAYS[1]), (1, "d", DAYS[0])]]
+    for i, batch in enumerate(batches):
+        delivery = spark.createDataFrame(batch, "id long, value string, day date")
+        table.merge(spark, delivery, RULE, str(tmp_path / f"batch-{i}"))
+        assert table.read(spark, delivery.schema).count() == (2 if i else 0)
+    assert {r["value"] for r in table.read(spark, delivery.schema).collect()} == {"c", "d"}
+
+
 def test_a_season_that_loses_its_only_result_leaves_the_standings(spark, tmp_path):
     races = spark.createDataFrame([(1, 2001), (2, 2002)], "raceId long, year int")
     schema = "resultId long, raceId long, driverId long, points float, position int, file_date date"
