lap_times_quarantine: passing and failing rows are read apart

Symptom: Checking lap times read three times as many rows as there are.
Evidence: Over 17.5 million lap times (0.10 GB) 52.5 million rows were read, at 1,132 CPU seconds a GB. The stored copy of the checked rows was read whole twice, the second time to find 3,508 failing rows.
Fix: The copy has one folder for passing and one for failing rows, so each table is written from its own rows. Tasks write to both folders at once and need no further sort.
Effect: at 1 GB of input CPU 1569 -> 1122 s, shuffle 5.59 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 3.04 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 7901 -> 5948 s, shuffle 33.53 -> 33.53 GB, spill 0.00 -> 0.00 GB, read 32.90 -> 19.38 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 963 -> 963 MB; with hot keys, at 1 GB of input CPU 1446 -> 1206 s, shuffle 5.59 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 3.04 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -282,14 +282,22 @@ def split_by_reasons(flagged: DataFrame, layer: Layer, spec: TableSpec) -> None:
     """Store passing rows as the curated table of ``spec``, and failing rows as delivered, with ``reasons``.
 
     The rules are checked once: both tables are written from a stored copy of the flagged rows. It is a Parquet
-    table, which is written faster and takes far less room than a checkpoint of rows.
+    table, which is written faster and takes far less room than a checkpoint of rows. Passing and failing rows have
+    a folder each there, so that neither table reads the rows of the other.
     """
     spark, copy = flagged.sparkSession, fresh_folder(flagged.sparkSession, "checked")
-    flagged.write.parquet(copy)
-    flagged = spark.read.schema(flagged.schema).parquet(copy)
-    failing = F.size("reasons") > 0
-    layer.write(spec.reshape(flagged.where(~failing)), spec.curated)
-    layer.write(flagged.where(failing), f"{spec.curated}_quarantine")
+    marked = flagged.withColumn("_failing", F.size("reasons") > 0)
+    # Tasks then write to both folders at once; they would sort their rows by folder if only two files could be open.
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "3")
+    try:
+        marked.write.partitionBy("_failing").parquet(copy)
+    finally:
+        spark.conf.set(setting, before)
+    checked = spark.read.schema(marked.schema).parquet(copy)
+    layer.write(spec.reshape(checked.where(~F.col("_failing"))), spec.curated)
+    layer.write(checked.where("_failing").drop("_failing"), f"{spec.curated}_quarantine")
 
 
 def load_audit(tables: dict[str, DataFrame], races: DataFrame) -> DataFrame:

@@ -73,6 +73,29 @@ def test_the_race_mart_can_be_built_from_results_that_passed(spark, data_dir, tm
     assert marts.race_results(passed, t["drivers"], t["constructors"], t["races"], t["circuits"]).count() > 0
 
 
+@pytest.mark.parametrize("lowest", [0, 5, 99])
+def test_passing_and_failing_rows_are_stored_without_reading_each_other(spark, lowest):
+    """Lap times made up for the test; laps below 1 fail."""
+    schema = "raceId long, driverId long, lap int, position int, time string, milliseconds int, file_date date"
+    rows = [(1, 1, lap - 9, None, "1:20.000", 80000, None) for lap in range(20) if lap >= lowest]
+    known = spark.sql("SELECT 1L AS raceId, 1L AS driverId")
+    flagged = quality.flag_lap_times(spark.createDataFrame(rows, schema), known, known)
+    stored, files = {}, {}
+
+    class Recorded:
+        def write(self, df, table):
+            assert table == "laptimes" or df.columns == flagged.columns
+            stored[table] = sorted(r["lap"] for r in df.collect())
+            files[table] = {r[0] for r in df.select(F.input_file_name()).collect()}
+
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    quality.split_by_reasons(flagged, Recorded(), ingest.LAP_TIMES)
+    assert stored == {"laptimes": [r[2] for r in rows if r[2] >= 1], "laptimes_quarantine": [r[2] for r in rows if r[2] < 1]}
+    assert files["laptimes"].isdisjoint(files["laptimes_quarantine"])
+    assert spark.conf.get(setting) == before
+
+
 def test_reasons_are_put_in_order_once_not_in_every_row(spark):
     schema = "raceId long, driverId long, lap int, position int, time string, milliseconds int, file_date date"
     rows = [(1, 1, 1, 1, "1:20.000", 80000, None), (9, 9, 0, 1, "1:20.000", 5, None), (1, 9, 2, 1, None, 5, None)]
